@@ -17,8 +17,9 @@ from mailyield import config
 from mailyield.operators import health, inventory, performance
 from mailyield.operators.lookups import primary_dataset_owners as _primary_dataset_owners
 from mailyield.operators.windows import latest_send_date
-from mailyield.plans import audits, display, loss_reports, upcoming
+from mailyield.plans import audits, display, loss_reports, report_sets, upcoming
 from mailyield.plans.loss_reports import LONG_DAYS, LONG_MAX_COST, SHORT_DAYS, SHORT_MAX_COST
+from mailyield.sources import sinks
 from mailyield.sources import tables as t
 
 # ---------------------------------------------------------------- loss reports
@@ -370,3 +371,77 @@ def low_health_account_owners(spark: SparkSession, data_dir: str) -> DataFrame:
         account_latest_health(spark, data_dir), t.data_sources(spark, data_dir)
     )
 
+
+
+# ------------------------------------------------------------------- writes
+
+
+def creative_report_set_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save both creative loss reports and the creative upcoming drops under the newest send date."""
+    rows = report_sets.creative_report_set(
+        spark,
+        t.drop_results(spark, data_dir),
+        t.offer_catalog(spark, data_dir),
+        t.content_library(spark, data_dir),
+        t.drop_schedule(spark, data_dir),
+        t.data_sources(spark, data_dir),
+        config.report_as_of(spark),
+        sinks.tables_root(spark),
+    )
+    return report_sets.dated_result(spark, rows)
+
+
+def offer_report_set_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save both offer loss reports and the offer upcoming drops under the newest send date."""
+    rows = report_sets.offer_report_set(
+        spark,
+        t.drop_results(spark, data_dir),
+        t.offer_catalog(spark, data_dir),
+        t.drop_schedule(spark, data_dir),
+        t.data_sources(spark, data_dir),
+        config.report_as_of(spark),
+        sinks.tables_root(spark),
+    )
+    return report_sets.dated_result(spark, rows)
+
+
+def health_report_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored monthly trend and account health tables."""
+    rows = report_sets.health_tables(
+        spark,
+        t.drop_results(spark, data_dir),
+        t.affiliate_overrides(spark, data_dir),
+        config.health_start(spark),
+        sinks.tables_root(spark),
+    )
+    return report_sets.table_result(spark, rows)
+
+
+def content_catalogue_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored content catalogue export and return its stored rows."""
+    path = sinks.tables_root(spark) + "/content_catalogue"
+    sinks.write_table(inventory.content_catalogue_export(t.content_library(spark, data_dir)), path)
+    return sinks.read_table(spark, path)
+
+
+def daily_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and save all eight report tables for the newest send date.
+
+    Every write replaces exactly what this run owns (a date partition, or a
+    whole undated table), so a run restarted after a stop converges to the
+    result of one clean run.
+    """
+    drops = t.drop_results(spark, data_dir)
+    catalog = t.offer_catalog(spark, data_dir)
+    schedule = t.drop_schedule(spark, data_dir)
+    sources = t.data_sources(spark, data_dir)
+    as_of = config.report_as_of(spark)
+    root = sinks.tables_root(spark)
+    dated = report_sets.creative_report_set(
+        spark, drops, catalog, t.content_library(spark, data_dir), schedule, sources, as_of, root
+    )
+    dated += report_sets.offer_report_set(spark, drops, catalog, schedule, sources, as_of, root)
+    tables = report_sets.health_tables(
+        spark, drops, t.affiliate_overrides(spark, data_dir), config.health_start(spark), root
+    )
+    return report_sets.daily_result(spark, dated, tables)

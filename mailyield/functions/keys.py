@@ -70,9 +70,16 @@ def snapshot_version(name: Column | str) -> Column:
     return F.when(digits != "", digits.try_cast("long"))
 
 
+def is_dkim_sql(message: str) -> str:
+    """SQL text of :func:`is_dkim`."""
+    return f"coalesce(contains(lower({message}), 'dkim'), false)"
+
+
 def is_dkim(message: Column | str) -> Column:
     """DKIM warm-up drop: the message contains ``dkim`` in any letter case.
 
     A NULL message counts as production.
     """
+    if isinstance(message, str):
+        return F.expr(is_dkim_sql(message))
     return F.coalesce(F.lower(_col(message)).contains("dkim"), F.lit(False))

@@ -79,20 +79,12 @@ def creative_loss_report_30d_display(spark: SparkSession, data_dir: str) -> Data
 
 
 def _flagged_creatives(drops: DataFrame, catalog: DataFrame, anchor: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Creative ids flagged in either window (with their offer), without the report context."""
-    short = performance.creative_loss_candidates(
-        drops, catalog, anchor, SHORT_DAYS, loss_reports.MAX_ECPM, SHORT_MAX_COST
-    ).select("creative_id", "offer_id")
-    long = performance.creative_loss_candidates(
-        drops, catalog, anchor, LONG_DAYS, loss_reports.MAX_ECPM, LONG_MAX_COST
-    ).select("creative_id", "offer_id")
-    return short, long
+    """Creative ids flagged over 14 and over 30 days (with their offer), without the report context."""
+    return loss_reports.creative_flag_candidates(drops, catalog, anchor)
 
 
 def _flagged_offers(drops: DataFrame, catalog: DataFrame, anchor: dt.date) -> tuple[DataFrame, DataFrame]:
-    short = loss_reports.offer_loss_report(drops, catalog, anchor, SHORT_DAYS, SHORT_MAX_COST)
-    long = loss_reports.offer_loss_report(drops, catalog, anchor, LONG_DAYS, LONG_MAX_COST)
-    return short, long
+    return loss_reports.offer_flag_reports(drops, catalog, anchor)
 
 
 def flagged_creative_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,9 +246,11 @@ def creative_vs_offer_ecpm_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     from mailyield.functions.metrics import ctr_delivered, ecpm, metric_gap
 
     drops, anchor = _anchored(spark, data_dir)
-    base = performance.offer_creative_window_base(drops, anchor, SHORT_DAYS, SHORT_DAYS)
-    creative = performance.window_rollup(base.where(F.col("creative_id").isNotNull()), ["offer_id", "creative_id"], "c_")
-    offer = performance.window_rollup(base, ["offer_id"], "o_")
+    base = performance.offer_creative_window_base(drops, anchor, [SHORT_DAYS], SHORT_DAYS)
+    creative = performance.window_rollup(
+        base.where(F.col("creative_id").isNotNull()), ["offer_id", "creative_id"], "c_", SHORT_DAYS
+    )
+    offer = performance.window_rollup(base, ["offer_id"], "o_", SHORT_DAYS)
     joined = creative.join(offer, "offer_id", "inner").select(
         "offer_id",
         "creative_id",

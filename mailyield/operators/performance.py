@@ -12,42 +12,45 @@ before anything is shuffled.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailyield.functions.keys import is_dkim
+from mailyield.functions.keys import is_dkim_sql
 from mailyield.functions.metrics import (
-    cents_to_money,
+    cents_to_money_sql,
     ctr_delivered,
     ctr_delivered_scaled_first,
+    ctr_delivered_sql,
     ctr_opens,
     ecpm,
-    ratio,
+    ecpm_sql,
     sum_or_zero,
-    to_cents,
+    to_cents_sql,
 )
-from mailyield.operators.lookups import active_offers, attach_offer_attributes
-from mailyield.operators.windows import in_window, trailing_window
+from mailyield.operators.lookups import attach_offer_attributes
+from mailyield.operators.windows import trailing_window, window_start
 
 
-def _sum_when(cond: Column | None, value: Column) -> Column:
-    return F.sum(value if cond is None else F.when(cond, value))
+def _sum_when(cond: str | None, value: str) -> str:
+    return f"sum({value})" if cond is None else f"sum(CASE WHEN {cond} THEN {value} END)"
 
 
-def measure_sums(cond: Column | None = None, prefix: str = "") -> list[Column]:
+def measure_sums(cond: str | None = None, prefix: str = "") -> list[Column]:
     """Aggregates of the five measures and the drop count, optionally over rows matching ``cond``.
 
-    Money comes back as double from exact cent totals; counts are 0, not NULL,
-    when every value is NULL.
+    ``cond`` is a SQL condition. Money comes back as double from exact cent
+    totals; counts are 0, not NULL, when every value is NULL.
     """
+    count = "count(1)" if cond is None else f"count(CASE WHEN {cond} THEN 1 END)"
     return [
-        cents_to_money(_sum_when(cond, to_cents("revenue"))).alias(prefix + "revenue"),
-        F.coalesce(_sum_when(cond, F.col("delivered")), F.lit(0)).alias(prefix + "delivered"),
-        cents_to_money(_sum_when(cond, to_cents("opportunity_cost"))).alias(prefix + "opportunity_cost"),
-        F.coalesce(_sum_when(cond, F.col("clicks")), F.lit(0)).alias(prefix + "clicks"),
-        F.coalesce(_sum_when(cond, F.col("opens")), F.lit(0)).alias(prefix + "opens"),
-        (F.count(F.lit(1)) if cond is None else F.count(F.when(cond, F.lit(1)))).alias(prefix + "drops"),
+        F.expr(cents_to_money_sql(_sum_when(cond, to_cents_sql("revenue")))).alias(prefix + "revenue"),
+        F.expr(f"coalesce({_sum_when(cond, 'delivered')}, 0)").alias(prefix + "delivered"),
+        F.expr(cents_to_money_sql(_sum_when(cond, to_cents_sql("opportunity_cost")))).alias(prefix + "opportunity_cost"),
+        F.expr(f"coalesce({_sum_when(cond, 'clicks')}, 0)").alias(prefix + "clicks"),
+        F.expr(f"coalesce({_sum_when(cond, 'opens')}, 0)").alias(prefix + "opens"),
+        F.expr(count).alias(prefix + "drops"),
     ]
 
 
@@ -97,35 +100,50 @@ def creative_performance(drops: DataFrame, anchor: dt.date, days: int) -> DataFr
 
 def offer_performance(drops: DataFrame, anchor: dt.date, days: int) -> DataFrame:
     """Per offer over the window: sums, eCPM and open CTR."""
-    return group_sums(trailing_window(drops, anchor, days), ["offer_id"]).select(
+    return offer_window_performance(offer_window_sums(drops, anchor, [days]), days)
+
+
+def offer_window_sums(drops: DataFrame, anchor: dt.date, windows: Sequence[int]) -> DataFrame:
+    """Per offer, the five sums and drops of several trailing windows in one pass (``w{d}_*``)."""
+    aggs: list[Column] = []
+    for days in windows:
+        aggs += measure_sums(f"send_date >= DATE'{window_start(anchor, days).isoformat()}'", f"w{days}_")
+    return keyed(trailing_window(drops, anchor, max(windows)), ["offer_id"]).groupBy("offer_id").agg(*aggs)
+
+
+def offer_window_performance(sums: DataFrame, days: int) -> DataFrame:
+    """One window's offer performance (sums, eCPM, open CTR) from :func:`offer_window_sums`."""
+    p = f"w{days}_"
+    return sums.where(F.col(p + "drops") > 0).select(
         "offer_id",
-        "revenue",
-        "delivered",
-        "opportunity_cost",
-        "clicks",
-        "opens",
-        ecpm("revenue", "delivered").alias("ecpm"),
-        ctr_opens("clicks", "opens").alias("ctr"),
-        "drops",
+        F.col(p + "revenue").alias("revenue"),
+        F.col(p + "delivered").alias("delivered"),
+        F.col(p + "opportunity_cost").alias("opportunity_cost"),
+        F.col(p + "clicks").alias("clicks"),
+        F.col(p + "opens").alias("opens"),
+        ecpm(p + "revenue", p + "delivered").alias("ecpm"),
+        ctr_opens(p + "clicks", p + "opens").alias("ctr"),
+        F.col(p + "drops").alias("drops"),
     )
 
 
 def segment_columns(prefix: str, drops_col: str) -> list[Column]:
     """eCPM and delivered CTR of a segment; NULL when the segment has no drops."""
-    has = F.col(drops_col) > 0
+    ecpm_text = ecpm_sql(prefix + "revenue", prefix + "delivered")
+    ctr_text = ctr_delivered_sql(prefix + "clicks", prefix + "delivered")
     return [
-        F.when(has, ecpm(prefix + "revenue", prefix + "delivered")).alias(prefix + "ecpm"),
-        F.when(has, ctr_delivered(prefix + "clicks", prefix + "delivered")).alias(prefix + "ctr"),
+        F.expr(f"CASE WHEN {drops_col} > 0 THEN {ecpm_text} END").alias(prefix + "ecpm"),
+        F.expr(f"CASE WHEN {drops_col} > 0 THEN {ctr_text} END").alias(prefix + "ctr"),
     ]
 
 
 def segment_stats(drops: DataFrame, anchor: dt.date, days: int, keys: list[str]) -> DataFrame:
     """DKIM warm-up versus production eCPM and delivered CTR per group, in one pass."""
-    dkim = is_dkim("message")
+    dkim = is_dkim_sql("message")
     sums = (
         keyed(trailing_window(drops, anchor, days), keys)
         .groupBy(*keys)
-        .agg(*measure_sums(dkim, "dkim_"), *measure_sums(~dkim, "non_dkim_"))
+        .agg(*measure_sums(dkim, "dkim_"), *measure_sums(f"NOT {dkim}", "non_dkim_"))
     )
     return sums.select(
         *keys,
@@ -210,7 +228,7 @@ def publisher_offer_history(
 
 def message_segment_totals(drops: DataFrame, anchor: dt.date, days: int = 30) -> DataFrame:
     """Totals and rates of DKIM warm-up versus production drops over the window."""
-    seg = F.when(is_dkim("message"), F.lit("DKIM")).otherwise(F.lit("production"))
+    seg = F.expr(f"CASE WHEN {is_dkim_sql('message')} THEN 'DKIM' ELSE 'production' END")
     sums = trailing_window(drops, anchor, days).groupBy(seg.alias("segment")).agg(*measure_sums())
     return sums.select(
         "segment",
@@ -224,46 +242,56 @@ def message_segment_totals(drops: DataFrame, anchor: dt.date, days: int = 30) ->
 
 
 def offer_creative_window_base(
-    drops: DataFrame, anchor: dt.date, days: int, year_days: int = 365
+    drops: DataFrame, anchor: dt.date, windows: Sequence[int], year_days: int = 365
 ) -> DataFrame:
-    """One pass over the long window at (offer, creative, DKIM) grain.
-
-    Holds window sums (``w_``) and long-window sums (``y_``) as exact cents
-    and counts, with the creative kept even when NULL, so that creative,
-    offer, segment and one-year figures all roll up from this small table
-    instead of rescanning the facts. Offer-level figures include drops whose
-    creative is NULL.
+    """One pass over the longest window at (offer, creative, DKIM) grain.
+
+    For each window of ``d`` days it holds sums ``w{d}_*`` (exact cents and
+    counts), plus long-window sums ``y_*`` over ``year_days``, with the
+    creative kept even when NULL. Creative, offer, segment and one-year
+    figures of every window then roll up from this small table instead of
+    rescanning the facts; when several windows are read from the same base,
+    the scan and its shuffle run once. Offer-level figures include drops
+    whose creative is NULL.
     """
-    w = in_window(anchor, days)
+    aggs: list[Column] = []
+    for days in windows:
+        w = f"send_date >= DATE'{window_start(anchor, days).isoformat()}'"
+        p = f"w{days}_"
+        aggs += [
+            F.expr(_sum_when(w, to_cents_sql("revenue"))).alias(p + "rev_c"),
+            F.expr(_sum_when(w, "delivered")).alias(p + "delivered"),
+            F.expr(_sum_when(w, "clicks")).alias(p + "clicks"),
+            F.expr(_sum_when(w, to_cents_sql("opportunity_cost"))).alias(p + "cost_c"),
+            F.expr(f"count(CASE WHEN {w} THEN 1 END)").alias(p + "drops"),
+        ]
+    y = f"send_date >= DATE'{window_start(anchor, year_days).isoformat()}'"
+    aggs += [
+        F.expr(_sum_when(y, to_cents_sql("revenue"))).alias("y_rev_c"),
+        F.expr(_sum_when(y, "delivered")).alias("y_delivered"),
+        F.expr(_sum_when(y, "clicks")).alias("y_clicks"),
+    ]
     return (
-        keyed(trailing_window(drops, anchor, max(days, year_days)), ["offer_id"])
-        .groupBy("offer_id", "creative_id", is_dkim("message").alias("dkim"))
-        .agg(
-            F.sum(F.when(w, to_cents("revenue"))).alias("w_rev_c"),
-            F.sum(F.when(w, F.col("delivered"))).alias("w_delivered"),
-            F.sum(F.when(w, F.col("clicks"))).alias("w_clicks"),
-            F.sum(F.when(w, to_cents("opportunity_cost"))).alias("w_cost_c"),
-            F.count(F.when(w, F.lit(1))).alias("w_drops"),
-            F.sum(to_cents("revenue")).alias("y_rev_c"),
-            F.sum("delivered").alias("y_delivered"),
-            F.sum("clicks").alias("y_clicks"),
-        )
+        keyed(trailing_window(drops, anchor, max(*windows, year_days)), ["offer_id"])
+        .groupBy("offer_id", "creative_id", F.expr(is_dkim_sql("message")).alias("dkim"))
+        .agg(*aggs)
     )
 
 
-def window_rollup(base: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """Window sums from the base per ``keys``: total, DKIM and production."""
+def window_rollup(base: DataFrame, keys: list[str], prefix: str, days: int) -> DataFrame:
+    """Sums of one window from the base per ``keys``: total, DKIM and production."""
+    w = f"w{days}_"
     cols: list[Column] = []
-    for seg, cond in (("", None), ("dkim_", F.col("dkim")), ("non_dkim_", ~F.col("dkim"))):
+    for seg, cond in (("", None), ("dkim_", "dkim"), ("non_dkim_", "NOT dkim")):
         name = prefix + seg
         cols += [
-            cents_to_money(_sum_when(cond, F.col("w_rev_c"))).alias(name + "revenue"),
-            F.coalesce(_sum_when(cond, F.col("w_delivered")), F.lit(0)).alias(name + "delivered"),
-            F.coalesce(_sum_when(cond, F.col("w_clicks")), F.lit(0)).alias(name + "clicks"),
-            F.coalesce(_sum_when(cond, F.col("w_drops")), F.lit(0)).alias(name + "drops"),
+            F.expr(cents_to_money_sql(_sum_when(cond, w + "rev_c"))).alias(name + "revenue"),
+            F.expr(f"coalesce({_sum_when(cond, w + 'delivered')}, 0)").alias(name + "delivered"),
+            F.expr(f"coalesce({_sum_when(cond, w + 'clicks')}, 0)").alias(name + "clicks"),
+            F.expr(f"coalesce({_sum_when(cond, w + 'drops')}, 0)").alias(name + "drops"),
         ]
-    cols.append(cents_to_money(F.sum("w_cost_c")).alias(prefix + "opportunity_cost"))
-    return base.where(F.col("w_drops") > 0).groupBy(*keys).agg(*cols)
+    cols.append(F.expr(cents_to_money_sql(f"sum({w}cost_c)")).alias(prefix + "opportunity_cost"))
+    return base.where(F.col(w + "drops") > 0).groupBy(*keys).agg(*cols)
 
 
 def creative_loss_candidates(
@@ -271,8 +299,8 @@ def creative_loss_candidates(
     base: DataFrame | None = None,
 ) -> DataFrame:
     """Flagged (offer, creative) rows with their window sums and every active catalog row."""
-    base = base if base is not None else offer_creative_window_base(drops, anchor, days)
-    creative = window_rollup(base.where(F.col("creative_id").isNotNull()), ["offer_id", "creative_id"], "c_")
+    base = base if base is not None else offer_creative_window_base(drops, anchor, [days], days)
+    creative = window_rollup(base.where(F.col("creative_id").isNotNull()), ["offer_id", "creative_id"], "c_", days)
     creative = creative.withColumn("creative_ecpm", ecpm("c_revenue", "c_delivered"))
     attached = attach_offer_attributes(creative, catalog)
     return flag_underperformers(

@@ -24,11 +24,12 @@ from mailyield.functions.metrics import ctr_delivered, ctr_delivered_scaled_firs
 from mailyield.operators.inventory import content_inventory
 from mailyield.operators.lookups import OFFER_ATTRIBUTES, attach_offer_attributes
 from mailyield.operators.performance import (
-    window_rollup,
     creative_loss_candidates,
+    window_rollup,
     flag_underperformers,
     offer_creative_window_base,
-    offer_performance,
+    offer_window_performance,
+    offer_window_sums,
     segment_columns,
     vertical_ctr_benchmark,
 )
@@ -98,9 +99,14 @@ def offer_loss_report(
     days: int,
     max_cost: float,
     max_ecpm: float = MAX_ECPM,
+    sums: DataFrame | None = None,
 ) -> DataFrame:
-    """Flagged offers with window sums, eCPM, open CTR and every active catalog row."""
-    perf = offer_performance(drops, anchor, days)
+    """Flagged offers with window sums, eCPM, open CTR and every active catalog row.
+
+    ``sums`` may carry precomputed multi-window sums (:func:`offer_window_sums`)
+    shared with other windows' reports.
+    """
+    perf = offer_window_performance(sums if sums is not None else offer_window_sums(drops, anchor, [days]), days)
     # The eCPM and cost tests read only the aggregate, so they run before the lookup join.
     losing = perf.where((F.col("ecpm") < F.lit(max_ecpm)) & (F.col("opportunity_cost") < F.lit(max_cost)))
     rows = attach_offer_attributes(losing, catalog)
@@ -116,12 +122,17 @@ def creative_loss_report(
     max_cost: float,
     max_ecpm: float = MAX_ECPM,
     year_days: int = YEAR_DAYS,
+    base: DataFrame | None = None,
 ) -> DataFrame:
-    """Flagged creatives set against their offer, segments, one-year baseline, benchmark and inventory."""
-    base = offer_creative_window_base(drops, anchor, days, year_days)
+    """Flagged creatives set against their offer, segments, one-year baseline, benchmark and inventory.
+
+    ``base`` may carry a precomputed :func:`offer_creative_window_base` that
+    includes this window, shared with other windows' reports.
+    """
+    base = base if base is not None else offer_creative_window_base(drops, anchor, [days], year_days)
     flagged = creative_loss_candidates(drops, catalog, anchor, days, max_ecpm, max_cost, base=base)
 
-    offer = window_rollup(base, ["offer_id"], "o_").select(
+    offer = window_rollup(base, ["offer_id"], "o_", days).select(
         "offer_id",
         F.col("o_revenue").alias("offer_revenue"),
         ecpm("o_revenue", "o_delivered").alias("offer_ecpm"),
@@ -201,3 +212,23 @@ def flagged_offer_keys(short: DataFrame, long: DataFrame) -> DataFrame:
         long.select("offer_id", F.lit(False).alias("s"), F.lit(True).alias("l"))
     )
     return tagged.groupBy("offer_id").agg(F.bool_or("s").alias("in_14d"), F.bool_or("l").alias("in_30d"))
+
+
+def creative_flag_candidates(
+    drops: DataFrame, catalog: DataFrame, anchor: dt.date, max_ecpm: float = MAX_ECPM
+) -> tuple[DataFrame, DataFrame]:
+    """(creative_id, offer_id) flagged over 14 and over 30 days, from one shared aggregate."""
+    base = offer_creative_window_base(drops, anchor, [SHORT_DAYS, LONG_DAYS], LONG_DAYS)
+    short = creative_loss_candidates(drops, catalog, anchor, SHORT_DAYS, max_ecpm, SHORT_MAX_COST, base=base)
+    long = creative_loss_candidates(drops, catalog, anchor, LONG_DAYS, max_ecpm, LONG_MAX_COST, base=base)
+    return short.select("creative_id", "offer_id"), long.select("creative_id", "offer_id")
+
+
+def offer_flag_reports(
+    drops: DataFrame, catalog: DataFrame, anchor: dt.date, max_ecpm: float = MAX_ECPM
+) -> tuple[DataFrame, DataFrame]:
+    """The 14-day and 30-day offer loss reports from one shared aggregate."""
+    sums = offer_window_sums(drops, anchor, [SHORT_DAYS, LONG_DAYS])
+    short = offer_loss_report(drops, catalog, anchor, SHORT_DAYS, SHORT_MAX_COST, max_ecpm, sums=sums)
+    long = offer_loss_report(drops, catalog, anchor, LONG_DAYS, LONG_MAX_COST, max_ecpm, sums=sums)
+    return short, long

@@ -9,6 +9,7 @@ mapped in :mod:`mailyield.sources.exports`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DROP_RESULTS = T.StructType(
@@ -82,6 +83,11 @@ AFFILIATE_OVERRIDES = T.StructType(
     ]
 )
 
+# The export as handed to readers: reported_at as a session-time-zone timestamp.
+DROP_EXPORT = T.StructType(
+    [T.StructField(f.name, T.TimestampType() if f.name == "reported_at" else f.dataType) for f in DROP_RESULTS.fields]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "drop_results": DROP_RESULTS,
     "offer_catalog": OFFER_CATALOG,
@@ -92,6 +98,18 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def as_export(drops: DataFrame) -> DataFrame:
+    """Drop rows with ``reported_at`` as a timestamp in the session time zone.
+
+    The Parquet files store the report time without a zone (wall-clock
+    time), which the library keeps for all arithmetic; rows handed out as
+    the export itself use the zoned type that spreadsheet exports carry.
+    """
+    return drops.select(
+        *[F.col(c).cast("timestamp").alias(c) if c == "reported_at" else F.col(c) for c in drops.columns]
+    )
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

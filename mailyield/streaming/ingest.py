@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from mailyield.sources.tables import DROP_RESULTS
+from mailyield.sources.tables import DROP_RESULTS, as_export
 
 
 def drop_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,5 +49,5 @@ def start_drop_ingest(
 
 
 def ingested_drops(spark: SparkSession, target: str) -> DataFrame:
-    """Rows committed to the ingest table (the sink's log hides uncommitted files)."""
-    return spark.read.schema(DROP_RESULTS).parquet(target)
+    """Rows committed to the ingest table (the sink's log hides uncommitted files), as the export."""
+    return as_export(spark.read.schema(DROP_RESULTS).parquet(target))

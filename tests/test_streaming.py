@@ -36,7 +36,7 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, data_root, tmp_path):
     # Restart from the checkpoint and finish.
     ingest.start_drop_ingest(spark, landing, target, ckpt, max_files_per_trigger=2).awaitTermination()
     got = ingest.ingested_drops(spark, target)
-    assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in drops.collect()])
+    assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in tables.as_export(drops).collect()])
 
 
 def test_streaming_offer_flags_equal_batch_report(spark, data_root, tmp_path):

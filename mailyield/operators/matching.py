@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailyield.sources.sinks import materialize
+
 
 def _substring_at(text: F.Column, k: int):
     # A one-argument function: transform() treats a two-argument one as (element, index).
@@ -34,18 +36,6 @@ def _substrings_of_lengths(text: F.Column, lengths: list[int]) -> F.Column:
     return F.array_distinct(F.flatten(F.array(*parts)))
 
 
-def _computed_once(df: DataFrame) -> DataFrame:
-    """Materialise a small input that both shapes the plan and feeds the join.
-
-    With a checkpoint folder configured on the session, the distinct ids are
-    written there once and read back by both uses, which also cuts their
-    lineage; otherwise they are recomputed for each use.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 def contained_ids(texts: DataFrame, text_col: str, ids: DataFrame, id_col: str) -> DataFrame:
     """Pairs (text, id) where the id occurs in the text as a case-sensitive substring.
 
@@ -54,7 +44,7 @@ def contained_ids(texts: DataFrame, text_col: str, ids: DataFrame, id_col: str)
     integers bounded by the longest id, are the only values brought to the
     driver; they shape the plan.
     """
-    distinct_ids = _computed_once(
+    distinct_ids = materialize(
         ids.select(F.col(id_col).alias("matched_id")).where(F.col("matched_id").isNotNull()).distinct()
     )
     lengths = sorted(

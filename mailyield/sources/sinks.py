@@ -73,3 +73,15 @@ def read_dated_report(spark: SparkSession, table_path: str, report_date: dt.date
 def read_dated_table(spark: SparkSession, table_path: str) -> DataFrame:
     """All dates of a dated report table, with ``report_date`` as a column."""
     return spark.read.parquet(table_path).withColumn("report_date", F.col("report_date").cast("date"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate once for several later uses, cutting its lineage.
+
+    With a checkpoint folder configured on the session (the cluster's shared
+    ``spark.checkpoint.dir``) the rows are written there and read back by
+    every later use; otherwise the intermediate is recomputed per use.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df

@@ -360,6 +360,11 @@ def account_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.account_month_gaps(account_monthly_trend(spark, data_dir))
 
 
+def account_health_by_analyst(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest health labels counted per analyst of the accounts' primary data sources."""
+    return health.account_health_by_analyst(account_latest_health(spark, data_dir), t.data_sources(spark, data_dir))
+
+
 def low_health_account_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.low_health_account_owners(
         account_latest_health(spark, data_dir), t.data_sources(spark, data_dir)

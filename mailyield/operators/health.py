@@ -225,3 +225,27 @@ def low_health_account_owners(latest: DataFrame, data_sources: DataFrame) -> Dat
     return low.join(owners, low["affiliate_id"] == owners["owner_account"], "left").select(
         "affiliate_id", "year", "month", "severity_total", "source_code", "analyst", "emailer", "publisher"
     )
+
+
+def account_health_by_analyst(latest: DataFrame, data_sources: DataFrame) -> DataFrame:
+    """Latest health labels per analyst of the accounts' primary data sources.
+
+    An account counts once per analyst however many of its primary sources
+    that analyst owns; accounts without a primary source fall under a NULL
+    analyst. ``accounts`` and ``mean_severity`` describe the accounts whose
+    latest scored month has that label.
+    """
+    from mailyield.functions.keys import pub_id_account
+    from mailyield.operators.lookups import primary_sources
+
+    owners = (
+        primary_sources(data_sources)
+        .select(pub_id_account("revenue_pub_id").alias("owner_account"), "analyst")
+        .where(F.col("owner_account").isNotNull())
+        .distinct()
+    )
+    joined = latest.join(owners, latest["affiliate_id"] == owners["owner_account"], "left")
+    return joined.groupBy("analyst", "feedback").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.avg("severity_total").alias("mean_severity"),
+    )

@@ -118,3 +118,20 @@ def test_quantiles_within_one_percent_of_exact_rank(spark, data_dir):
             tol = max(1, math.ceil(0.01 * n))
             lo, hi = values[max(0, exact - 1 - tol)], values[min(n - 1, exact - 1 + tol)]
             assert lo <= r[key] <= hi, (vertical, key)
+
+
+def test_health_by_analyst(spark, data_dir):
+    latest = jobs.account_latest_health(spark, data_dir).toPandas()
+    sources = spark.read.parquet(f"{data_dir}/data_sources.parquet").toPandas()
+    primary = sources[sources.status == "PRIMARY"].copy()
+    primary["acct"] = primary.revenue_pub_id.map(lambda x: None if x is None else x.split(".", 1)[0])
+    pairs = []
+    for _, r in latest.iterrows():
+        analysts = set(primary[primary.acct == r.affiliate_id].analyst.map(lambda a: "\u0000" if a is None else a))
+        for a in analysts or {"\u0000"}:
+            pairs.append((a, r.feedback, r.severity_total))
+    frame = pd.DataFrame(pairs, columns=["analyst", "feedback", "severity"])
+    expected = [
+        (None if a == "\u0000" else a, f, len(g), g.severity.mean()) for (a, f), g in frame.groupby(["analyst", "feedback"])
+    ]
+    assert not diff_rows(rows(jobs.account_health_by_analyst(spark, data_dir)), expected)

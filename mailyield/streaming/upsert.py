@@ -84,12 +84,18 @@ def merge_batch(
     """Merge one batch of drops into the stored totals; False when it was merged before.
 
     Existing (account, year, month) keys get the batch sums added, new keys
-    are inserted, with the key and month rules of the monthly trend.
+    are inserted, with the key and month rules of the monthly trend. The
+    ledger holds one small row per merged batch and is read once per merge.
     """
-    if is_merged(spark, table, batch_id):
+    ledger = [(r["version"], r["batch_id"]) for r in _ledger(spark, table).collect()]
+    if any(b == batch_id for _, b in ledger):
         return False
-    version = current_version(spark, table)
-    current = read_totals(spark, table)
+    version = max((v for v, _ in ledger), default=0)
+    current = (
+        spark.read.schema(TOTALS_SCHEMA).parquet(_version_path(table, version))
+        if version
+        else spark.createDataFrame([], TOTALS_SCHEMA)
+    )
     incoming = monthly_account_totals(batch, overrides, start, with_drops=True)
     old = current.select(*KEYS, *[F.col(m).alias(f"old_{m}") for m in MEASURES])
     new = incoming.select(*KEYS, *[F.col(m).alias(f"new_{m}") for m in MEASURES])

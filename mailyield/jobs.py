@@ -94,6 +94,12 @@ def flagged_creative_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss_reports.flagged_creative_keys(short, long)
 
 
+def offer_loss_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14-day offer loss test at each of the last eight weekly anchors, for offers flagged in any."""
+    drops, anchor = _anchored(spark, data_dir)
+    return loss_reports.offer_loss_trend(drops, t.offer_catalog(spark, data_dir), anchor)
+
+
 def flagged_offer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct offer ids flagged in either offer loss window."""
     drops = t.drop_results(spark, data_dir)

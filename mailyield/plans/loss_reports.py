@@ -17,16 +17,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailyield.functions.metrics import ctr_delivered, ctr_delivered_scaled_first, ecpm, metric_gap
 from mailyield.operators.inventory import content_inventory
-from mailyield.operators.lookups import OFFER_ATTRIBUTES, attach_offer_attributes
+from mailyield.operators.lookups import OFFER_ATTRIBUTES, active_offers, attach_offer_attributes
 from mailyield.operators.performance import (
     creative_loss_candidates,
     window_rollup,
     flag_underperformers,
+    measure_sums,
     offer_creative_window_base,
     offer_window_performance,
     offer_window_sums,
@@ -232,3 +233,68 @@ def offer_flag_reports(
     short = offer_loss_report(drops, catalog, anchor, SHORT_DAYS, SHORT_MAX_COST, max_ecpm, sums=sums)
     long = offer_loss_report(drops, catalog, anchor, LONG_DAYS, LONG_MAX_COST, max_ecpm, sums=sums)
     return short, long
+
+
+def offer_loss_trend(
+    drops: DataFrame,
+    catalog: DataFrame,
+    anchor: dt.date,
+    weeks: int = 8,
+    days: int = SHORT_DAYS,
+    max_cost: float = SHORT_MAX_COST,
+    max_ecpm: float = MAX_ECPM,
+) -> DataFrame:
+    """The loss test of every offer at each of the last ``weeks`` weekly anchors.
+
+    Window ``k`` ends ``7*k`` days before the newest send date and spans
+    ``days`` days before that, like the loss report. All windows are summed
+    in one pass over the facts and unpivoted to one row per (offer, week);
+    ``flagged`` applies the report's eCPM and cost limits and holds when the
+    offer has no active catalog row or one whose payout is not CPM.
+    ``weeks_flagged`` counts the offer's flagged weeks. Offers flagged in no
+    week are left out.
+    """
+    ends = [anchor - dt.timedelta(days=7 * k) for k in range(weeks)]
+    rows = drops.where(
+        F.col("offer_id").isNotNull()
+        & (F.col("send_date") >= F.lit(ends[-1] - dt.timedelta(days=days)))
+        & (F.col("send_date") <= F.lit(anchor))
+    )
+    aggs = []
+    for k, end in enumerate(ends):
+        cond = f"send_date BETWEEN DATE'{(end - dt.timedelta(days=days)).isoformat()}' AND DATE'{end.isoformat()}'"
+        aggs += measure_sums(cond, f"k{k}_")
+    sums = rows.groupBy("offer_id").agg(*aggs)
+    weekly = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(k).alias("weeks_back"),
+                    F.lit(end).alias("window_end"),
+                    F.col(f"k{k}_revenue").alias("revenue"),
+                    F.col(f"k{k}_delivered").alias("delivered"),
+                    F.col(f"k{k}_opportunity_cost").alias("opportunity_cost"),
+                    F.col(f"k{k}_drops").alias("drops"),
+                )
+                for k, end in enumerate(ends)
+            ]
+        )
+    )
+    stacked = sums.select("offer_id", weekly.alias("w")).select("offer_id", "w.*").where(F.col("drops") > 0)
+    payout = (
+        active_offers(catalog)
+        .where(F.col("offer_id").isNotNull())
+        .groupBy("offer_id")
+        .agg(F.bool_or(~F.col("payout_type").eqNullSafe(F.lit("CPM"))).alias("payout_passes"))
+    )
+    rated = stacked.withColumn("ecpm", ecpm("revenue", "delivered")).join(payout, "offer_id", "left")
+    flagged = (
+        F.coalesce(F.col("payout_passes"), F.lit(True))
+        & F.coalesce(F.col("ecpm") < F.lit(max_ecpm), F.lit(False))
+        & (F.col("opportunity_cost") < F.lit(max_cost))
+    )
+    per_offer = Window.partitionBy("offer_id")
+    out = rated.select(
+        "offer_id", "weeks_back", "window_end", "revenue", "ecpm", "opportunity_cost", "drops", flagged.alias("flagged")
+    ).withColumn("weeks_flagged", F.sum(F.col("flagged").cast("long")).over(per_offer))
+    return out.where(F.col("weeks_flagged") > 0)

@@ -135,3 +135,15 @@ def test_health_by_analyst(spark, data_dir):
         (None if a == "\u0000" else a, f, len(g), g.severity.mean()) for (a, f), g in frame.groupby(["analyst", "feedback"])
     ]
     assert not diff_rows(rows(jobs.account_health_by_analyst(spark, data_dir)), expected)
+
+
+def test_offer_loss_trend_latest_week_is_the_report(spark, data_dir):
+    trend = jobs.offer_loss_trend(spark, data_dir).toPandas()
+    latest = trend[(trend.weeks_back == 0) & trend.flagged]
+    report = jobs.offer_loss_report_14d(spark, data_dir).toPandas().drop_duplicates("offer_id")
+    assert set(latest.offer_id) == set(report.offer_id)
+    merged = latest.merge(report, on="offer_id", suffixes=("", "_r"))
+    assert (merged.revenue == merged.revenue_r).all() and (merged.drops == merged.drops_r).all()
+    counts = trend.groupby("offer_id").flagged.sum()
+    assert (trend.set_index("offer_id").weeks_flagged == counts.reindex(trend.offer_id).values).all()
+    assert trend.weeks_back.between(0, 7).all() and (trend.weeks_flagged > 0).all()

@@ -16,6 +16,8 @@ BATCH_QUERIES = [
     "drop_export_profile",
     "vertical_mismatch_drops",
     "creative_loss_report_14d_display",
+    "offer_loss_trend",
+    "account_health_by_analyst",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas")

@@ -78,33 +78,16 @@ def creative_loss_report_30d_display(spark: SparkSession, data_dir: str) -> Data
     return display.creative_loss_report_display(creative_loss_report_30d(spark, data_dir))
 
 
-def _flagged_creatives(drops: DataFrame, catalog: DataFrame, anchor: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Creative ids flagged over 14 and over 30 days (with their offer), without the report context."""
-    return loss_reports.creative_flag_candidates(drops, catalog, anchor)
-
-
-def _flagged_offers(drops: DataFrame, catalog: DataFrame, anchor: dt.date) -> tuple[DataFrame, DataFrame]:
-    return loss_reports.offer_flag_reports(drops, catalog, anchor)
-
-
 def flagged_creative_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct creative ids flagged in either creative loss window."""
-    drops = t.drop_results(spark, data_dir)
-    short, long = _flagged_creatives(drops, t.offer_catalog(spark, data_dir), latest_send_date(drops))
-    return loss_reports.flagged_creative_keys(short, long)
-
-
-def offer_loss_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-day offer loss test at each of the last eight weekly anchors, for offers flagged in any."""
     drops, anchor = _anchored(spark, data_dir)
-    return loss_reports.offer_loss_trend(drops, t.offer_catalog(spark, data_dir), anchor)
+    return loss_reports.flagged_creative_keys(loss_reports.creative_flags(drops, t.offer_catalog(spark, data_dir), anchor))
 
 
 def flagged_offer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct offer ids flagged in either offer loss window."""
-    drops = t.drop_results(spark, data_dir)
-    short, long = _flagged_offers(drops, t.offer_catalog(spark, data_dir), latest_send_date(drops))
-    return loss_reports.flagged_offer_keys(short, long)
+    drops, anchor = _anchored(spark, data_dir)
+    return loss_reports.flagged_offer_keys(loss_reports.offer_flags(drops, t.offer_catalog(spark, data_dir), anchor))
 
 
 # ------------------------------------------------------------- upcoming drops
@@ -115,13 +98,12 @@ def creative_upcoming_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     drops = t.drop_results(spark, data_dir)
     catalog = t.offer_catalog(spark, data_dir)
     anchor = latest_send_date(drops)
-    short, long = _flagged_creatives(drops, catalog, anchor)
     return upcoming.creative_upcoming_drops(
         drops,
         catalog,
         t.drop_schedule(spark, data_dir),
         t.data_sources(spark, data_dir),
-        short.unionByName(long),
+        loss_reports.creative_flags(drops, catalog, anchor).select("creative_id"),
         anchor,
         config.report_as_of(spark),
     )
@@ -132,13 +114,12 @@ def offer_upcoming_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     drops = t.drop_results(spark, data_dir)
     catalog = t.offer_catalog(spark, data_dir)
     anchor = latest_send_date(drops)
-    short, long = _flagged_offers(drops, catalog, anchor)
     return upcoming.offer_upcoming_drops(
         drops,
         catalog,
         t.drop_schedule(spark, data_dir),
         t.data_sources(spark, data_dir),
-        short.select("offer_id").unionByName(long.select("offer_id")),
+        loss_reports.offer_flags(drops, catalog, anchor).select("offer_id"),
         anchor,
         config.report_as_of(spark),
     )
@@ -154,10 +135,10 @@ def offer_upcoming_drops_display(spark: SparkSession, data_dir: str) -> DataFram
 
 def scheduled_creative_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Future drops paired with every flagged creative id their creative id contains."""
-    drops = t.drop_results(spark, data_dir)
-    short, long = _flagged_creatives(drops, t.offer_catalog(spark, data_dir), latest_send_date(drops))
+    drops, anchor = _anchored(spark, data_dir)
+    flags = loss_reports.creative_flags(drops, t.offer_catalog(spark, data_dir), anchor)
     return upcoming.scheduled_creative_matches(
-        t.drop_schedule(spark, data_dir), short.unionByName(long), config.report_as_of(spark)
+        t.drop_schedule(spark, data_dir), flags.select("creative_id"), config.report_as_of(spark)
     )
 
 

@@ -20,7 +20,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailyield.functions.metrics import ctr_delivered, ctr_delivered_scaled_first, ecpm, metric_gap
+from mailyield.functions.metrics import (
+    cents_to_money_sql,
+    ctr_delivered,
+    ctr_delivered_scaled_first,
+    ecpm,
+    ecpm_sql,
+    metric_gap,
+)
 from mailyield.operators.inventory import content_inventory
 from mailyield.operators.lookups import OFFER_ATTRIBUTES, active_offers, attach_offer_attributes
 from mailyield.operators.performance import (
@@ -195,44 +202,67 @@ def creative_loss_report(
     )
 
 
-def flagged_creative_keys(short: DataFrame, long: DataFrame) -> DataFrame:
+def flagged_creative_keys(flags: DataFrame) -> DataFrame:
     """Distinct flagged creative ids, which windows flag them and under how many offers."""
-    tagged = short.select("creative_id", "offer_id", F.lit(True).alias("s"), F.lit(False).alias("l")).unionByName(
-        long.select("creative_id", "offer_id", F.lit(False).alias("s"), F.lit(True).alias("l"))
-    )
-    return tagged.groupBy("creative_id").agg(
-        F.bool_or("s").alias("in_14d"),
-        F.bool_or("l").alias("in_30d"),
+    return flags.groupBy("creative_id").agg(
+        F.bool_or("in_14d").alias("in_14d"),
+        F.bool_or("in_30d").alias("in_30d"),
         F.countDistinct("offer_id").alias("offers"),
     )
 
 
-def flagged_offer_keys(short: DataFrame, long: DataFrame) -> DataFrame:
+def flagged_offer_keys(flags: DataFrame) -> DataFrame:
     """Distinct flagged offer ids and which windows flag them."""
-    tagged = short.select("offer_id", F.lit(True).alias("s"), F.lit(False).alias("l")).unionByName(
-        long.select("offer_id", F.lit(False).alias("s"), F.lit(True).alias("l"))
+    return flags.groupBy("offer_id").agg(F.bool_or("in_14d").alias("in_14d"), F.bool_or("in_30d").alias("in_30d"))
+
+
+def _window_flag(days: int, max_cost: float, max_ecpm: float, revenue: str, delivered: str, cost: str, drops: str):
+    """SQL loss test of one window over already-summed columns (payout tested separately)."""
+    return F.expr(
+        f"coalesce({drops} > 0 AND {ecpm_sql(revenue, delivered)} < {max_ecpm} AND {cost} < {max_cost}, false)"
     )
-    return tagged.groupBy("offer_id").agg(F.bool_or("s").alias("in_14d"), F.bool_or("l").alias("in_30d"))
 
 
-def creative_flag_candidates(
-    drops: DataFrame, catalog: DataFrame, anchor: dt.date, max_ecpm: float = MAX_ECPM
-) -> tuple[DataFrame, DataFrame]:
-    """(creative_id, offer_id) flagged over 14 and over 30 days, from one shared aggregate."""
+def creative_flags(drops: DataFrame, catalog: DataFrame, anchor: dt.date, max_ecpm: float = MAX_ECPM) -> DataFrame:
+    """(creative_id, offer_id, in_14d, in_30d) for pairs flagged in either window.
+
+    One pass over 30 days of facts and one rollup carry both windows, so the
+    two flags never scan twice; each active catalog row is tested on its own
+    payout type, as the reports do.
+    """
     base = offer_creative_window_base(drops, anchor, [SHORT_DAYS, LONG_DAYS], LONG_DAYS)
-    short = creative_loss_candidates(drops, catalog, anchor, SHORT_DAYS, max_ecpm, SHORT_MAX_COST, base=base)
-    long = creative_loss_candidates(drops, catalog, anchor, LONG_DAYS, max_ecpm, LONG_MAX_COST, base=base)
-    return short.select("creative_id", "offer_id"), long.select("creative_id", "offer_id")
+    aggs = []
+    for days in (SHORT_DAYS, LONG_DAYS):
+        w = f"w{days}_"
+        aggs += [
+            F.expr(cents_to_money_sql(f"sum({w}rev_c)")).alias(w + "revenue"),
+            F.expr(f"coalesce(sum({w}delivered), 0)").alias(w + "delivered"),
+            F.expr(cents_to_money_sql(f"sum({w}cost_c)")).alias(w + "cost"),
+            F.expr(f"coalesce(sum({w}drops), 0)").alias(w + "drops"),
+        ]
+    creative = base.where(F.col("creative_id").isNotNull()).groupBy("offer_id", "creative_id").agg(*aggs)
+    tested = attach_offer_attributes(creative, catalog, ["payout_type"])
+    payout_ok = ~F.col("payout_type").eqNullSafe(F.lit("CPM"))
+    flags = tested.select(
+        "creative_id",
+        "offer_id",
+        (payout_ok & _window_flag(SHORT_DAYS, SHORT_MAX_COST, max_ecpm, "w14_revenue", "w14_delivered", "w14_cost", "w14_drops")).alias("in_14d"),
+        (payout_ok & _window_flag(LONG_DAYS, LONG_MAX_COST, max_ecpm, "w30_revenue", "w30_delivered", "w30_cost", "w30_drops")).alias("in_30d"),
+    )
+    return flags.where(F.col("in_14d") | F.col("in_30d"))
 
 
-def offer_flag_reports(
-    drops: DataFrame, catalog: DataFrame, anchor: dt.date, max_ecpm: float = MAX_ECPM
-) -> tuple[DataFrame, DataFrame]:
-    """The 14-day and 30-day offer loss reports from one shared aggregate."""
+def offer_flags(drops: DataFrame, catalog: DataFrame, anchor: dt.date, max_ecpm: float = MAX_ECPM) -> DataFrame:
+    """(offer_id, in_14d, in_30d) for offers flagged in either window, from one aggregate."""
     sums = offer_window_sums(drops, anchor, [SHORT_DAYS, LONG_DAYS])
-    short = offer_loss_report(drops, catalog, anchor, SHORT_DAYS, SHORT_MAX_COST, max_ecpm, sums=sums)
-    long = offer_loss_report(drops, catalog, anchor, LONG_DAYS, LONG_MAX_COST, max_ecpm, sums=sums)
-    return short, long
+    tested = attach_offer_attributes(sums, catalog, ["payout_type"])
+    payout_ok = ~F.col("payout_type").eqNullSafe(F.lit("CPM"))
+    flags = tested.select(
+        "offer_id",
+        (payout_ok & _window_flag(SHORT_DAYS, SHORT_MAX_COST, max_ecpm, "w14_revenue", "w14_delivered", "w14_opportunity_cost", "w14_drops")).alias("in_14d"),
+        (payout_ok & _window_flag(LONG_DAYS, LONG_MAX_COST, max_ecpm, "w30_revenue", "w30_delivered", "w30_opportunity_cost", "w30_drops")).alias("in_30d"),
+    )
+    return flags.where(F.col("in_14d") | F.col("in_30d"))
 
 
 def offer_loss_trend(

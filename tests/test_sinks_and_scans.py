@@ -91,3 +91,31 @@ def test_declared_schema_at_scan(spark, data_root):
     df = tables.drop_results(spark, f"{data_root}/sf0.001")
     assert df.schema == tables.DROP_RESULTS
     assert df.where(F.col("send_date").isNull()).count() == 0
+
+
+def test_daily_run_converges_after_a_stop(spark, data_root, tables_dir):
+    import shutil
+
+    data_dir = f"{data_root}/sf0.001"
+    clean = {r["report"]: r["rows"] for r in jobs.daily_report_run(spark, data_dir).collect()}
+    # Simulate a run stopped midway: one date partition holds stale rows, another report is missing
+    # (the test removes only a folder the run above created under its own temporary directory).
+    stale = spark.createDataFrame(
+        sinks.read_dated_report(spark, f"{tables_dir}/offer_loss_report_30d", D1).limit(1).collect() * 3,
+        sinks.read_dated_report(spark, f"{tables_dir}/offer_loss_report_30d", D1).schema,
+    )
+    sinks.write_dated_report(stale, f"{tables_dir}/offer_loss_report_14d", D1)
+    shutil.rmtree(f"{tables_dir}/offer_upcoming_drops")
+    older = spark.createDataFrame(
+        sinks.read_dated_report(spark, f"{tables_dir}/offer_loss_report_30d", D1).collect(),
+        sinks.read_dated_report(spark, f"{tables_dir}/offer_loss_report_30d", D1).schema,
+    )
+    older_rows = older.count()
+    sinks.write_dated_report(older, f"{tables_dir}/offer_loss_report_30d", D2)
+    again = {r["report"]: r["rows"] for r in jobs.daily_report_run(spark, data_dir).collect()}
+    assert again == clean
+    counts = {
+        r[0]: r[1]
+        for r in sinks.read_dated_table(spark, f"{tables_dir}/offer_loss_report_30d").groupBy("report_date").count().collect()
+    }
+    assert counts == {D1: clean["offer_loss_report_30d"], D2: older_rows}

@@ -13,7 +13,7 @@ CASES = sorted(reference_sql())
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference(spark, data_root, name, folder):
+def test_matches_reference(spark, data_root, tables_dir, name, folder):
     data_dir = f"{data_root}/{folder}"
     df = getattr(jobs, name)(spark, data_dir)
     cols, ref = duckdb_rows(data_dir, reference_sql()[name])

@@ -40,13 +40,6 @@ def trailing_window(drops: DataFrame, anchor: dt.date, days: int) -> DataFrame:
     )
 
 
-def in_window(anchor: dt.date, days: int) -> F.Column:
-    """Whether a drop falls in the trailing window, for conditional sums in one pass."""
-    return (F.col("send_date") >= F.lit(window_start(anchor, days))) & (
-        F.col("send_date") <= F.lit(anchor)
-    )
-
-
 def since_date(drops: DataFrame, start: dt.date) -> DataFrame:
     """Drops dated on or after a fixed start date."""
     return drops.where(F.col("send_date") >= F.lit(start))

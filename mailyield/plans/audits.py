@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailyield.functions.keys import strip_float_suffix
-from mailyield.functions.metrics import cents_to_money, ecpm, ratio, to_cents
+from mailyield.functions.metrics import cents_to_money, clicks_per_mille, ecpm, to_cents
 from mailyield.operators.lookups import active_offers
 from mailyield.operators.windows import trailing_window
 
@@ -68,7 +68,7 @@ def drop_row_ratios(drops: DataFrame) -> DataFrame:
         "delivered",
         "clicks",
         ecpm("revenue", "delivered").alias("row_ecpm"),
-        ratio(F.col("clicks") * 1000, "delivered").alias("row_clicks_per_mille"),
+        clicks_per_mille("clicks", "delivered").alias("row_clicks_per_mille"),
     )
 
 

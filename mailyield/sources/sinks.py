@@ -29,17 +29,6 @@ def tables_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/mailyield"
 
 
-def shared_work_root(spark: SparkSession) -> str:
-    """Shared folder for streaming progress and lineage cuts: the session's checkpoint dir.
-
-    Falls back to the tables folder when the cluster names no checkpoint dir.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    return tables_root(spark) + "/_work"
-
-
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Store ``df`` at ``path``, replacing the table's whole previous content."""
     df.write.mode("overwrite").format(fmt).save(path)

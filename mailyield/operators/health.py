@@ -21,13 +21,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailyield.functions.keys import strip_float_suffix
+from mailyield.functions.keys import pub_id_account, strip_float_suffix
 from mailyield.functions.metrics import cents_to_money, ratio, to_cents
 from mailyield.functions.scores import delivered_score, ecpm_score, health_label, revenue_score
+from mailyield.operators.lookups import primary_sources
 from mailyield.operators.windows import since_date
 
 
-
 def account_order() -> Window:
     """Months of one account in calendar order; every health window uses this spec."""
     return Window.partitionBy("affiliate_id").orderBy("year", "month")
@@ -209,9 +209,6 @@ def account_month_gaps(trend: DataFrame) -> DataFrame:
 
 def low_health_account_owners(latest: DataFrame, data_sources: DataFrame) -> DataFrame:
     """Accounts whose latest scored month is Low Performing, with their primary sources' owners."""
-    from mailyield.functions.keys import pub_id_account
-    from mailyield.operators.lookups import primary_sources
-
     low = latest.where(F.col("feedback") == F.lit("Low Performing")).select(
         "affiliate_id", "year", "month", "severity_total"
     )
@@ -235,9 +232,6 @@ def account_health_by_analyst(latest: DataFrame, data_sources: DataFrame) -> Dat
     analyst. ``accounts`` and ``mean_severity`` describe the accounts whose
     latest scored month has that label.
     """
-    from mailyield.functions.keys import pub_id_account
-    from mailyield.operators.lookups import primary_sources
-
     owners = (
         primary_sources(data_sources)
         .select(pub_id_account("revenue_pub_id").alias("owner_account"), "analyst")

@@ -23,7 +23,7 @@ from mailyield.functions.keys import campaign_offer_id, offer_id_text
 from mailyield.operators.lookups import active_offers, attach_campaign_rep, primary_dataset_owners
 from mailyield.operators.matching import contained_ids
 from mailyield.operators.performance import publisher_creative_history, publisher_offer_history
-from mailyield.operators.windows import future_drops
+from mailyield.operators.windows import first_future_date, future_drops
 
 CREATIVE_HISTORY_DAYS = 120
 OFFER_HISTORY_DAYS = 30
@@ -207,8 +207,6 @@ def unmatched_schedule_datasets(
     schedule: DataFrame, data_sources: DataFrame, as_of: dt.datetime
 ) -> DataFrame:
     """Scheduled dataset keys that no primary data source has, with their drop counts."""
-    from mailyield.operators.windows import first_future_date
-
     keys = primary_dataset_owners(data_sources).select("dataset").where(F.col("dataset").isNotNull()).distinct()
     unmatched = schedule.join(keys, "dataset", "left_anti")
     return unmatched.groupBy("dataset").agg(

@@ -119,3 +119,19 @@ def test_daily_run_converges_after_a_stop(spark, data_root, tables_dir):
         for r in sinks.read_dated_table(spark, f"{tables_dir}/offer_loss_report_30d").groupBy("report_date").count().collect()
     }
     assert counts == {D1: clean["offer_loss_report_30d"], D2: older_rows}
+
+
+def test_scan_drops_by_format(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    parquet = exports.scan_drops(spark, tables.table_path(data_dir, "drop_results"))
+    assert parquet.schema == tables.DROP_RESULTS
+    folder = str(tmp_path / "csv")
+    headers = exports.DROP_EXPORT_HEADERS
+    parquet.select([F.col(c).alias(h) for c, h in headers.items()]).write.options(
+        header="true", quote='"', escape='"', timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+    ).csv(folder)
+    from compare import diff_rows
+
+    got = exports.scan_drops(spark, folder, "csv")
+    assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in tables.as_export(parquet).collect()])

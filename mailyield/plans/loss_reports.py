@@ -131,11 +131,13 @@ def creative_loss_report(
     max_ecpm: float = MAX_ECPM,
     year_days: int = YEAR_DAYS,
     base: DataFrame | None = None,
+    benchmark: DataFrame | None = None,
 ) -> DataFrame:
     """Flagged creatives set against their offer, segments, one-year baseline, benchmark and inventory.
 
     ``base`` may carry a precomputed :func:`offer_creative_window_base` that
-    includes this window, shared with other windows' reports.
+    includes this window, and ``benchmark`` a precomputed vertical benchmark,
+    both shared with other windows' reports.
     """
     base = base if base is not None else offer_creative_window_base(drops, anchor, [days], year_days)
     flagged = creative_loss_candidates(drops, catalog, anchor, days, max_ecpm, max_cost, base=base)
@@ -160,7 +162,7 @@ def creative_loss_report(
         ecpm("y_revenue", "y_delivered").alias("year_offer_ecpm"),
         ctr_delivered_scaled_first("y_clicks", "y_delivered").alias("year_offer_ctr"),
     )
-    bench = vertical_ctr_benchmark(drops).select("vertical", "vertical_ctr")
+    bench = (benchmark if benchmark is not None else vertical_ctr_benchmark(drops)).select("vertical", "vertical_ctr")
     inventory = content_inventory(content)
 
     creative_cols = flagged.select(

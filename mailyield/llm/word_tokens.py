@@ -18,21 +18,62 @@ import numpy as np
 MAX_WORDS = 1_000_000
 
 
-class WordEncoder:
+class WordStore:
+    """Ids of the words met so far; subclasses say how new words and whole texts are encoded."""
+
+    def __init__(self) -> None:
+        self.known: dict[str, bytes] = {}
+
+    def separable(self, text: str) -> bool:
+        """Whether the text's ids are those of its words between spaces."""
+        raise NotImplementedError
+
+    def encode_whole(self, text: str) -> bytes:
+        raise NotImplementedError
+
+    def learn(self, words: set[str]) -> dict[str, bytes]:
+        """Store and return the ids of new words."""
+        raise NotImplementedError
+
+    def encode_texts(self, texts: list[str | None]) -> Iterator[bytes]:
+        for text in texts:
+            if not text:
+                yield b""
+            elif not self.separable(text):
+                yield self.encode_whole(text)
+            else:
+                words = text.split(" ")
+                found = list(map(self.known.get, words))
+                if None in found:
+                    if len(self.known) > MAX_WORDS:
+                        self.known = dict(islice(self.known.items(), MAX_WORDS // 2))
+                    new = self.learn({word for word, ids in zip(words, found) if ids is None})
+                    found = [new[word] if ids is None else ids for word, ids in zip(words, found)]
+                yield b"".join(found)
+
+
+class WordEncoder(WordStore):
     """Token ids of texts, as little-endian 32-bit numbers, equal to encoding each whole text."""
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {"": b""}
+        self.known[""] = b""
         self.lowers = self._encode(["AbC"]) == self._encode(["abc"])
         vocabulary = self.tokenizer.get_vocab()
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
+    def separable(self, text: str) -> bool:
+        return not any(token in text for token in self.special)
+
+    def encode_whole(self, text: str) -> bytes:
+        return self._encode([text])[0]
+
     def ids_of(self, texts: list[str]) -> list[int]:
         """Ids of texts that are a single token each; others are left out."""
         encoded = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -41,8 +82,8 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """Store and return the ids of new words: plain ones in one call, split at their last tokens."""
+    def learn(self, words: set[str]) -> dict[str, bytes]:
+        """Plain words are encoded in one call and split at their last tokens."""
         stems = {word: word[:-1] if word[-1] in ".," else word for word in words}
         if self.lowers:
             # Lower case of a sigma depends on its neighbours here but not in the tokenizer.
@@ -64,23 +105,6 @@ class WordEncoder:
         self.known.update(zip(rest, self._encode(rest)))
         return {word: self.known[word] for word in words}
 
-    def encode_texts(self, texts: list[str | None]) -> Iterator[bytes]:
-        for text in texts:
-            if not text:
-                yield b""
-                continue
-            if any(token in text for token in self.special):
-                yield self._encode([text])[0]
-                continue
-            words = text.split(" ")
-            found = list(map(self.known.get, words))
-            if None in found:
-                if len(self.known) > MAX_WORDS:
-                    self.known = dict(islice(self.known.items(), MAX_WORDS // 2))
-                new = self._learn({word for word, ids in zip(words, found) if ids is None})
-                found = [new[word] if ids is None else ids for word, ids in zip(words, found)]
-            yield b"".join(found)
-
 
 @lru_cache(maxsize=2)
 def cached_encoder(tokenizer_file: str) -> WordEncoder:

@@ -64,12 +64,6 @@ def split_offer_list(ids: Column | str) -> Column:
     return F.split(F.btrim(F.translate(_col(ids), ".", ","), F.lit(",")), ",", -1)
 
 
-def snapshot_version(name: Column | str) -> Column:
-    """Integer inside the first pair of parentheses of a file name, else NULL."""
-    digits = F.regexp_extract(_col(name), r"^[^(]*\((\d+)\)", 1)
-    return F.when(digits != "", digits.try_cast("long"))
-
-
 def is_dkim_sql(message: str) -> str:
     """SQL text of :func:`is_dkim`."""
     return f"coalesce(contains(lower({message}), 'dkim'), false)"

@@ -179,15 +179,25 @@ def flag_underperformers(df: DataFrame, ecpm_col: str, max_ecpm: float, max_cost
     )
 
 
+def _history_sums(drops: DataFrame, anchor: dt.date, days: int, keys: list[str], wanted: DataFrame | None) -> DataFrame:
+    """Window sums per ``keys``; with ``wanted``, only drops of the keys it lists are grouped."""
+    window = trailing_window(drops, anchor, days)
+    if wanted is not None:
+        window = window.join(wanted.select(*keys).distinct(), keys, "left_semi")
+    return group_sums(window, keys)
+
+
 def publisher_creative_history(
-    drops: DataFrame, catalog: DataFrame, anchor: dt.date, days: int = 120
+    drops: DataFrame, catalog: DataFrame, anchor: dt.date, days: int = 120, wanted: DataFrame | None = None
 ) -> DataFrame:
     """Per publisher, offer and creative over the window, with the offer vertical's benchmark CTR.
 
+    ``wanted`` limits the history to the keys it lists; the benchmark covers all drops.
+
     One row per active catalog row of the offer (one with NULL vertical when
     there is none).
     """
-    sums = group_sums(trailing_window(drops, anchor, days), ["publisher", "offer_id", "creative_id"])
+    sums = _history_sums(drops, anchor, days, ["publisher", "offer_id", "creative_id"], wanted)
     history = sums.select(
         "publisher",
         "offer_id",
@@ -208,10 +218,10 @@ def publisher_creative_history(
 
 
 def publisher_offer_history(
-    drops: DataFrame, catalog: DataFrame, anchor: dt.date, days: int = 30
+    drops: DataFrame, catalog: DataFrame, anchor: dt.date, days: int = 30, wanted: DataFrame | None = None
 ) -> DataFrame:
-    """Per publisher and offer over the window, with the offer's catalog vertical."""
-    sums = group_sums(trailing_window(drops, anchor, days), ["publisher", "offer_id"])
+    """Per publisher and offer over the window, with the offer's catalog vertical; ``wanted`` lists the keys to keep."""
+    sums = _history_sums(drops, anchor, days, ["publisher", "offer_id"], wanted)
     history = sums.select(
         "publisher",
         "offer_id",

@@ -117,7 +117,7 @@ def creative_upcoming_drops(
     ).distinct()
     using_flagged = future.join(matched, "creative_id", "left_semi")
     owned = _owned_future_drops(using_flagged, data_sources)
-    history = publisher_creative_history(drops, catalog, anchor, history_days).select(
+    history = publisher_creative_history(drops, catalog, anchor, history_days, owned).select(
         F.col("publisher").alias("h_publisher"),
         F.col("offer_id").alias("h_offer_id"),
         F.col("creative_id").alias("h_creative_id"),
@@ -151,7 +151,7 @@ def offer_upcoming_drops(
     keys = flagged_offers.select("offer_id").where(F.col("offer_id").isNotNull()).distinct()
     flagged = future_drops(schedule, as_of).join(keys, "offer_id", "left_semi")
     owned = _owned_future_drops(flagged, data_sources)
-    history = publisher_offer_history(drops, catalog, anchor, history_days).select(
+    history = publisher_offer_history(drops, catalog, anchor, history_days, owned).select(
         F.col("publisher").alias("h_publisher"),
         F.col("offer_id").alias("h_offer_id"),
         "revenue",

@@ -120,7 +120,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def drop_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "drop_results")
+    """The drop results; NaN in a money column is a missing value and reads as NULL."""
+    drops = read_table(spark, data_dir, "drop_results")
+    money = [field.name for field in DROP_RESULTS.fields if field.dataType.typeName() == "double"]
+    return drops.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in money})
 
 
 def offer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

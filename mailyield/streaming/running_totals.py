@@ -70,10 +70,12 @@ def daily_publisher_totals(spark: SparkSession, changelog: str) -> DataFrame:
 
 
 def daily_offer_sums(drops: DataFrame, window_days: int = SHORT_DAYS) -> DataFrame:
-    """Streaming sums per offer and send date, with state kept only while a day can count."""
+    """Streaming sums per offer and send date, with state kept only while a day can count.
+
+    Drops without an offer form a group too: they can move the window's end.
+    """
     return (
-        drops.where(F.col("offer_id").isNotNull())
-        .withColumn("send_time", F.col("send_date").cast("timestamp"))
+        drops.withColumn("send_time", F.col("send_date").cast("timestamp"))
         .withWatermark("send_time", f"{window_days + 1} days")
         .groupBy("offer_id", "send_date", "send_time")
         .agg(*_cent_sums())
@@ -102,7 +104,8 @@ def offer_loss_flags(
     if anchor is None:
         daily = daily.where(F.lit(False))
         anchor = dt.date(1970, 1, 1)
-    window = daily.where(F.col("send_date") >= F.lit(anchor - dt.timedelta(days=days)))
+    in_window = F.col("send_date") >= F.lit(anchor - dt.timedelta(days=days))
+    window = daily.where(in_window & F.col("offer_id").isNotNull())
     sums = window.groupBy("offer_id").agg(
         cents_to_money(F.sum("revenue_c")).alias("revenue"),
         F.coalesce(F.sum("delivered"), F.lit(0)).alias("delivered"),

@@ -48,7 +48,9 @@ LEDGER_SCHEMA = T.StructType(
 def _ledger(spark: SparkSession, table: str) -> DataFrame:
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(f"{table}/_ledger")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
@@ -87,10 +89,10 @@ def merge_batch(
     are inserted, with the key and month rules of the monthly trend. The
     ledger holds one small row per merged batch and is read once per merge.
     """
-    ledger = [(r["version"], r["batch_id"]) for r in _ledger(spark, table).collect()]
-    if any(b == batch_id for _, b in ledger):
+    merged_before = F.coalesce(F.bool_or(F.col("batch_id") == F.lit(batch_id)), F.lit(False))
+    known, version = _ledger(spark, table).agg(merged_before, F.coalesce(F.max("version"), F.lit(0))).first()
+    if known:
         return False
-    version = max((v for v, _ in ledger), default=0)
     current = (
         spark.read.schema(TOTALS_SCHEMA).parquet(_version_path(table, version))
         if version

@@ -7,6 +7,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join([sys.path[1], os.environ.get("PYTHONPATH", "")])
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +18,7 @@ def spark():
     session = build_session(
         "local[*]",
         "mailyield-tests",
-        {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
+        {"mailyield.asOf": "2026-07-01 09:00:00", "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -89,11 +89,6 @@ def test_split_offer_list_and_digits(spark):
     assert digits == [True, False, False, False, False]
 
 
-def test_snapshot_version(spark):
-    names = ["drop export (10).parquet", "drop export (9).csv", "drop export.parquet", "x (a) (3)"]
-    assert one_col(spark, names, "string", keys.snapshot_version) == [10, 9, None, None]
-
-
 def test_score_bands(spark):
     vals = [10.0, 9.99, 0.0, -5.000000000000004, -5.0, -10.0, -10.01, None, INF, -INF, math.nan]
     rev = one_col(spark, vals, "double", scores.revenue_score)

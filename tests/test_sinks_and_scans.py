@@ -135,3 +135,26 @@ def test_scan_drops_by_format(spark, data_root, tmp_path):
 
     got = exports.scan_drops(spark, folder, "csv")
     assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in tables.as_export(parquet).collect()])
+
+
+def test_csv_files_keep_their_own_column_order_and_headers(spark, tmp_path):
+    # Made-up exports; the second file has two columns swapped.
+    head = "Date,Offer ID,Creative ID,Publisher,Affiliate ID,Vertical,Message,Revenue,Delivered,{},Opportunity Cost,Reported At\n"
+    row = "2026-06-30,{},C1,P1,501,Auto,m,{},1000,{},0,2026-07-01 00:00:00\n"
+    folder = tmp_path / "export files"
+    folder.mkdir()
+    (folder / "a.csv").write_text(head.format("Opens,Clicks") + row.format(1, "1.5", "20,3"))
+    (folder / "b.csv").write_text(head.format("Clicks,Opens") + row.format(2, "2.5", "3,20"))
+    rows = exports.scan_drop_export(spark, str(folder)).orderBy("offer_id").collect()
+    assert [(r["offer_id"], r["opens"], r["clicks"], r["revenue"]) for r in rows] == [(1, 20, 3, 1.5), (2, 20, 3, 2.5)]
+    (folder / "c.csv").write_text(head.format("Opens,Clicks") + row.format(3, '"1,234.50"', "20,3"))
+    with pytest.raises(Exception, match="unreadable number"):
+        exports.scan_drop_export(spark, str(folder)).collect()
+    (folder / "c.csv").write_text(head.format("Opens,Notes") + row.format(3, "1.5", "20,3"))
+    with pytest.raises(exports.MissingColumnError):
+        exports.scan_drop_export(spark, str(folder))
+
+
+def test_nan_money_reads_as_missing(spark, tmp_path):
+    builders.drops(spark, dict(revenue=float("nan")), dict(revenue=2.0)).write.parquet(str(tmp_path / "drop_results.parquet"))
+    assert sorted(r["revenue"] or 0 for r in tables.drop_results(spark, str(tmp_path)).collect()) == [0, 2.0]

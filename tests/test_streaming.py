@@ -84,3 +84,14 @@ def test_upsert_replay_is_not_counted_twice(spark, data_root, tmp_path):
     got = upsert.read_totals(spark, table).drop("drops")
     expected = health.monthly_account_totals(drops, overrides, start)
     assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.select(*got.columns).collect()])
+
+
+def test_newest_day_without_an_offer_still_ends_the_window(spark, tmp_path):
+    poor = dict(revenue=0.0, opportunity_cost=-2000.0)
+    rows = [dict(offer_id=1001, send_date=dt.date(2026, 6, 10), **poor), dict(offer_id=None, send_date=dt.date(2026, 6, 30))]
+    landing, changes = str(tmp_path / "landing"), str(tmp_path / "changes")
+    for i, row in enumerate(rows):
+        builders.drops(spark, row).write.parquet(f"{landing}/batch={i}")
+    stream = ingest.drop_stream(spark, landing, max_files_per_trigger=1)
+    running_totals.start_offer_loss_flags(stream, changes, str(tmp_path / "ckpt")).awaitTermination()
+    assert running_totals.offer_loss_flags(spark, changes, builders.offers(spark, dict())).collect() == []

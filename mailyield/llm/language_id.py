@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyield.llm.storage import read_documents
+from mailyield.llm.storage import read_documents, stored
 
 BUCKETS = 1 << 17
 SAMPLE_PER_LANGUAGE = 1000
@@ -112,7 +112,8 @@ def _document_frequencies(texts: DataFrame) -> np.ndarray:
 
 def _sample(labelled: DataFrame, per_language: int) -> pa.Table:
     """N-gram counts of about ``per_language`` documents of each language, picked by a hash of the text."""
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    # Read back from storage the small table's size is known, so it is broadcast and no text is shuffled.
+    sizes = stored(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size")), "language-sizes")
     picked = labelled.join(sizes, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("size") < F.lit(per_language * 1_000_000))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -156,7 +156,7 @@ def pack_documents(
 
         held, tokens = [], 0
         for batch in batches:
-            for key, data in zip(batch.column(0).to_pylist(), encoder.encode_texts(batch.column(1).to_pylist())):
+            for key, data in zip(batch.column(0).to_pylist(), encoder.encode_texts(text.as_py() for text in batch.column(1))):
                 held.append((key, data + end))
                 tokens += len(data) // 4 + 1
                 if tokens >= PLAN_TOKENS:

@@ -9,13 +9,12 @@ the rest, so memory stays bounded on any input.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 800_000
 
 
 class WordStore:
@@ -35,7 +34,7 @@ class WordStore:
         """Store and return the ids of new words."""
         raise NotImplementedError
 
-    def encode_texts(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode_texts(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         for text in texts:
             if not text:
                 yield b""
@@ -46,7 +45,8 @@ class WordStore:
                 found = list(map(self.known.get, words))
                 if None in found:
                     if len(self.known) > MAX_WORDS:
-                        self.known = dict(islice(self.known.items(), MAX_WORDS // 2))
+                        for _ in range(MAX_WORDS // 2):
+                            self.known.popitem()
                     new = self.learn({word for word, ids in zip(words, found) if ids is None})
                     found = [new[word] if ids is None else ids for word, ids in zip(words, found)]
                 yield b"".join(found)

@@ -14,13 +14,15 @@ text outside of it is rejected.
 from __future__ import annotations
 
 import os
+from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyield.llm.sentencepiece_codec import cached_codec
+from mailyield.llm.sentencepiece_codec import PieceEncoder
 from mailyield.llm.storage import read_documents, stored
 
 PHRASE_WORDS = 5
@@ -45,17 +47,44 @@ MEASURES = (
 )
 
 
-def repeated_phrase_words(words: list[str], size: int = PHRASE_WORDS) -> int:
+class VocabularyGauge(PieceEncoder):
+    """Ids straight from SentencePiece, without comparing them with a second tokenizer."""
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(ids, dtype="<u4") for ids in self.reference.encode(texts, num_threads=1)]
+
+    def learn(self, words: set[str]) -> dict[str, bytes]:
+        new = list(words)
+        learned = {word: array("I", ids).tobytes() for word, ids in zip(new, self.reference.encode(new, num_threads=1))}
+        self.known.update(learned)
+        return learned
+
+
+@lru_cache(maxsize=2)
+def cached_gauge(model_file: str) -> VocabularyGauge:
+    """One gauge per model for all tasks of a Python worker."""
+    return VocabularyGauge(model_file)
+
+
+def repeated_phrase_words(words: list[bytes], size: int = PHRASE_WORDS) -> int:
     """Words inside windows of ``size`` words that occur at least twice, the first time included."""
     if len(words) <= size or len(set(words)) == len(words):
         return 0
-    numbers: dict[str, int] = {}
+    numbers: dict[bytes, int] = {}
     ids = np.array([numbers.setdefault(word, len(numbers)) for word in words])
-    windows = ids[: len(ids) - size + 1]
+    windows, distinct = ids[: len(ids) - size + 1], len(numbers)
     for step in range(1, size):
-        # Number the distinct windows that are one word longer; exact for any text.
-        _, windows = np.unique(windows * len(numbers) + ids[step : len(ids) - size + 1 + step], return_inverse=True)
-    at = np.flatnonzero(np.bincount(windows)[windows] > 1)
+        if distinct * len(numbers) >= 2**63:
+            # Number the windows so far anew, so that the longer ones fit 64 bits too.
+            seen, windows = np.unique(windows, return_inverse=True)
+            distinct = len(seen)
+        windows = windows * len(numbers) + ids[step : len(ids) - size + 1 + step]
+        distinct *= len(numbers)
+    ordered = np.sort(windows)
+    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(repeated):
+        return 0
+    at = np.flatnonzero(np.isin(windows, repeated))
     change = np.zeros(len(ids) + 1, dtype=np.int64)
     change[at] += 1
     np.subtract.at(change, at + size, 1)
@@ -76,12 +105,12 @@ def measure_texts(docs: DataFrame, model_file: str, text_col: str = "text", lang
 
     @F.arrow_udf(MEASURES)
     def measure(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        codec = cached_codec(model_file)
+        codec = cached_gauge(model_file)
         is_byte = np.array([codec.reference.is_byte(i) for i in range(codec.reference.get_piece_size())])
         rows = []
         values = [text or "" for text in texts.to_pylist()]
         for text, data, lang in zip(values, codec.encode_texts(values), langs.to_pylist()):
-            words = [word.decode() for word in text.encode().split()]
+            words = text.encode().split()
             lines = [line for line in text.split("\n") if line.strip(WHITE_SPACE)]
             ids = np.frombuffer(data, dtype="<u4")
             used = np.bincount(ids)

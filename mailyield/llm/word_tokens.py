@@ -15,6 +15,8 @@ from functools import lru_cache
 import numpy as np
 
 MAX_WORDS = 800_000
+#: Texts are encoded together until they hold this many characters.
+GROUP_CHARS = 500_000
 
 
 class WordStore:
@@ -35,21 +37,32 @@ class WordStore:
         raise NotImplementedError
 
     def encode_texts(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each text; the new words of many texts are learned in one call."""
+        group: list[str] = []
+        size = 0
         for text in texts:
-            if not text:
-                yield b""
-            elif not self.separable(text):
-                yield self.encode_whole(text)
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
+        split = [text.split(" ") if text and self.separable(text) else None for text in texts]
+        found = [None if words is None else list(map(self.known.get, words)) for words in split]
+        unknown = {word for words, ids in zip(split, found) if ids and None in ids for word, known in zip(words, ids) if known is None}
+        if unknown and len(self.known) > MAX_WORDS:
+            for _ in range(MAX_WORDS // 2):
+                self.known.popitem()
+        new = self.learn(unknown) if unknown else {}
+        for text, words, ids in zip(texts, split, found):
+            if words is None:
+                yield self.encode_whole(text) if text else b""
+            elif None in ids:
+                yield b"".join([new[word] if known is None else known for word, known in zip(words, ids)])
             else:
-                words = text.split(" ")
-                found = list(map(self.known.get, words))
-                if None in found:
-                    if len(self.known) > MAX_WORDS:
-                        for _ in range(MAX_WORDS // 2):
-                            self.known.popitem()
-                    new = self.learn({word for word, ids in zip(words, found) if ids is None})
-                    found = [new[word] if ids is None else ids for word, ids in zip(words, found)]
-                yield b"".join(found)
+                yield b"".join(ids)
 
 
 class WordEncoder(WordStore):

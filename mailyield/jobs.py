@@ -19,7 +19,7 @@ from mailyield.functions.metrics import ctr_delivered, ecpm, metric_gap
 from mailyield.operators import health, inventory, performance
 from mailyield.operators.lookups import primary_dataset_owners as _primary_dataset_owners
 from mailyield.operators.windows import latest_send_date
-from mailyield.plans import audits, display, loss_reports, report_sets, upcoming
+from mailyield.plans import audits, content_choice, display, loss_reports, report_sets, upcoming
 from mailyield.plans.loss_reports import LONG_DAYS, LONG_MAX_COST, SHORT_DAYS, SHORT_MAX_COST
 from mailyield.sources import sinks
 from mailyield.sources import tables as t
@@ -150,6 +150,45 @@ def scheduled_creative_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def upcoming_drop_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Future drops that use a flagged creative or offer, with the best unflagged content to send instead."""
+    drops, anchor = _anchored(spark, data_dir)
+    catalog = t.offer_catalog(spark, data_dir)
+    return content_choice.upcoming_drop_replacements(
+        drops,
+        catalog,
+        t.drop_schedule(spark, data_dir),
+        loss_reports.creative_flags(drops, catalog, anchor),
+        loss_reports.offer_flags(drops, catalog, anchor),
+        anchor,
+        config.report_as_of(spark),
+    )
+
+
+def creative_fatigue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each creative's eCPM by week since its first drop."""
+    return content_choice.creative_fatigue_curve(t.drop_results(spark, data_dir))
+
+
+def content_pitch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each content pitch earned over a year against its offers' usual yield."""
+    drops, anchor = _anchored(spark, data_dir)
+    return content_choice.content_pitch_performance(drops, t.content_library(spark, data_dir), anchor)
+
+
+def creative_flag_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each losing creative stayed flagged over the past year, and its cost after the first day."""
+    drops, anchor = _anchored(spark, data_dir)
+    return content_choice.creative_flag_episodes(drops, t.offer_catalog(spark, data_dir), anchor, SHORT_DAYS, SHORT_MAX_COST)
+
+
+def account_revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why an account's monthly revenue moved: the change per offer, split into volume and yield."""
+    return health.account_revenue_drivers(
+        t.drop_results(spark, data_dir), t.affiliate_overrides(spark, data_dir), config.health_start(spark)
+    )
+
+
 def future_scheduled_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """All future drops with their primary data source's owners."""
     return upcoming.future_scheduled_drops(
@@ -238,11 +277,7 @@ def creative_vs_offer_ecpm_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every creative's 14-day eCPM and delivered CTR against its offer's, flagged or not."""
     drops, anchor = _anchored(spark, data_dir)
     base = performance.offer_creative_window_base(drops, anchor, [SHORT_DAYS], SHORT_DAYS)
-    creative = performance.window_rollup(
-        base.where(F.col("creative_id").isNotNull()), ["offer_id", "creative_id"], "c_", SHORT_DAYS
-    )
-    offer = performance.window_rollup(base, ["offer_id"], "o_", SHORT_DAYS)
-    joined = creative.join(offer, "offer_id", "inner").select(
+    joined = performance.creatives_with_offer_sums(base, SHORT_DAYS).select(
         "offer_id",
         "creative_id",
         ecpm("c_revenue", "c_delivered").alias("creative_ecpm"),

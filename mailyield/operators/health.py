@@ -136,6 +136,58 @@ def account_health(trend: DataFrame) -> DataFrame:
     )
 
 
+def account_revenue_drivers(drops: DataFrame, overrides: DataFrame, start: dt.date) -> DataFrame:
+    """Change of each offer's revenue between an account's months with drops, split into volume and yield.
+
+    Every monthly sum is used twice: as its own month's value and as the
+    previous value of the account's next month. An offer that has drops in only
+    one of two months is compared with 0.
+    """
+    month = (F.year("send_date") * 12 + F.month("send_date") - 1).alias("at")
+    sums = account_key(since_date(drops, start), overrides).groupBy("affiliate_id", month, "offer_id").agg(
+        F.coalesce(F.sum(to_cents("revenue")), F.lit(0)).alias("cents"), F.coalesce(F.sum("delivered"), F.lit(0)).alias("delivered")
+    )
+    by_month = Window.partitionBy("affiliate_id").orderBy("at")
+    months = sums.select("affiliate_id", "at").distinct().select(
+        "affiliate_id", "at", F.lag("at").over(by_month).alias("before"), F.lead("at").over(by_month).alias("after")
+    )
+    none = F.lit(0).cast("long")
+    own = F.struct(
+        F.when(F.col("before").isNotNull(), F.col("at")).alias("at"), F.col("cents").alias("cents"), F.col("delivered").alias("delivered"),
+        none.alias("previous_cents"), none.alias("previous_delivered"),
+    )
+    carried = F.struct(
+        F.col("after").alias("at"), none.alias("cents"), none.alias("delivered"),
+        F.col("cents").alias("previous_cents"), F.col("delivered").alias("previous_delivered"),
+    )
+    measures = ("cents", "delivered", "previous_cents", "previous_delivered")
+    compared = (
+        sums.join(months, ["affiliate_id", "at"])
+        .select("affiliate_id", "offer_id", F.explode(F.array(own, carried)).alias("value"))
+        .select("affiliate_id", "offer_id", "value.*")
+        .where(F.col("at").isNotNull())
+        .groupBy("affiliate_id", "at", "offer_id")
+        .agg(*[F.sum(m).alias(m) for m in measures])
+        .withColumn("revenue_change", cents_to_money(F.col("cents") - F.col("previous_cents")))
+        .withColumn("previous_revenue", cents_to_money("previous_cents"))
+    )
+    both = (F.col("delivered") != 0) & (F.col("previous_delivered") != 0)
+    volume = (F.col("delivered") - F.col("previous_delivered")) * ratio("previous_revenue", "previous_delivered")
+    return compared.withColumn("volume_effect", F.when(both, volume).otherwise(F.col("revenue_change"))).select(
+        "affiliate_id",
+        F.floor(F.col("at") / 12).cast("int").alias("year"),
+        (F.col("at") % 12 + 1).cast("int").alias("month"),
+        "offer_id",
+        cents_to_money("cents").alias("revenue"),
+        "previous_revenue",
+        "delivered",
+        "previous_delivered",
+        "revenue_change",
+        "volume_effect",
+        (F.col("revenue_change") - F.col("volume_effect")).alias("yield_effect"),
+    )
+
+
 def account_latest_health(health: DataFrame) -> DataFrame:
     """Each account's latest scored month and how many months were scored."""
     latest = F.max_by(

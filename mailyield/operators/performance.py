@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailyield.functions.keys import is_dkim_sql
@@ -288,31 +288,37 @@ def offer_creative_window_base(
     )
 
 
-def window_rollup(base: DataFrame, keys: list[str], prefix: str, days: int) -> DataFrame:
-    """Sums of one window from the base per ``keys``: total, DKIM and production."""
-    w = f"w{days}_"
-    cols: list[Column] = []
-    for seg, cond in (("", None), ("dkim_", "dkim"), ("non_dkim_", "NOT dkim")):
-        name = prefix + seg
-        cols += [
-            F.expr(cents_to_money_sql(_sum_when(cond, w + "rev_c"))).alias(name + "revenue"),
-            F.expr(f"coalesce({_sum_when(cond, w + 'delivered')}, 0)").alias(name + "delivered"),
-            F.expr(f"coalesce({_sum_when(cond, w + 'clicks')}, 0)").alias(name + "clicks"),
-            F.expr(f"coalesce({_sum_when(cond, w + 'drops')}, 0)").alias(name + "drops"),
-        ]
-    cols.append(F.expr(cents_to_money_sql(f"sum({w}cost_c)")).alias(prefix + "opportunity_cost"))
-    return base.where(F.col(w + "drops") > 0).groupBy(*keys).agg(*cols)
+SEGMENTS = (("", None), ("dkim_", "dkim"), ("non_dkim_", "NOT dkim"))
 
 
-def creative_loss_candidates(
-    drops: DataFrame, catalog: DataFrame, anchor: dt.date, days: int, max_ecpm: float, max_cost: float,
-    base: DataFrame | None = None,
-) -> DataFrame:
-    """Flagged (offer, creative) rows with their window sums and every active catalog row."""
-    base = base if base is not None else offer_creative_window_base(drops, anchor, [days], days)
-    creative = window_rollup(base.where(F.col("creative_id").isNotNull()), ["offer_id", "creative_id"], "c_", days)
-    creative = creative.withColumn("creative_ecpm", ecpm("c_revenue", "c_delivered"))
-    attached = attach_offer_attributes(creative, catalog)
-    return flag_underperformers(
-        attached.withColumnRenamed("c_opportunity_cost", "opportunity_cost"), "creative_ecpm", max_ecpm, max_cost
+def creatives_with_offer_sums(base: DataFrame, days: int) -> DataFrame:
+    """Each creative with drops in the window: its sums (``c_*``), its offer's (``o_*``) and the offer's long-window sums (``y_*``).
+
+    The base is rolled up once per creative. The offer's figures are sums over
+    those few rows, so nothing reads the facts a second time; they include
+    drops without a creative.
+    """
+    w = f"w{days}_"
+    measures = {f"{seg}{m}": _sum_when(cond, w + m) for seg, cond in SEGMENTS for m in ("rev_c", "delivered", "clicks", "drops")}
+    measures["cost_c"] = f"sum({w}cost_c)"
+    year = ("rev_c", "delivered", "clicks")
+    sums = base.groupBy("offer_id", "creative_id").agg(
+        *[F.expr(total).alias("c_" + m) for m, total in measures.items()], *[F.sum("y_" + m).alias("y_" + m) for m in year]
+    )
+    offer = Window.partitionBy("offer_id")
+    both = sums.select(
+        "offer_id",
+        "creative_id",
+        *["c_" + m for m in measures],
+        *[F.sum("c_" + m).over(offer).alias("o_" + m) for m in measures],
+        *[F.sum("y_" + m).over(offer).alias("y_" + m) for m in year],
     )
+    renamed = {"rev_c": "revenue", "cost_c": "opportunity_cost"}
+    columns: list[Column] = []
+    for name in both.columns[2:]:
+        cents = next((c for c in renamed if name.endswith(c)), None)
+        if cents:
+            columns.append(F.expr(cents_to_money_sql(name)).alias(name.removesuffix(cents) + renamed[cents]))
+        else:
+            columns.append(F.expr(f"coalesce({name}, 0)").alias(name))
+    return both.where(F.col("creative_id").isNotNull() & (F.col("c_drops") > 0)).select("offer_id", "creative_id", *columns)

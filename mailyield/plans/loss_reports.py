@@ -31,8 +31,7 @@ from mailyield.functions.metrics import (
 from mailyield.operators.inventory import content_inventory
 from mailyield.operators.lookups import OFFER_ATTRIBUTES, active_offers, attach_offer_attributes
 from mailyield.operators.performance import (
-    creative_loss_candidates,
-    window_rollup,
+    creatives_with_offer_sums,
     flag_underperformers,
     measure_sums,
     offer_creative_window_base,
@@ -140,28 +139,9 @@ def creative_loss_report(
     both shared with other windows' reports.
     """
     base = base if base is not None else offer_creative_window_base(drops, anchor, [days], year_days)
-    flagged = creative_loss_candidates(drops, catalog, anchor, days, max_ecpm, max_cost, base=base)
-
-    offer = window_rollup(base, ["offer_id"], "o_", days).select(
-        "offer_id",
-        F.col("o_revenue").alias("offer_revenue"),
-        ecpm("o_revenue", "o_delivered").alias("offer_ecpm"),
-        ctr_delivered("o_clicks", "o_delivered").alias("offer_ctr"),
-        *[c.alias(c_name) for c, c_name in zip(segment_columns("o_dkim_", "o_dkim_drops"), ("dkim_ecpm", "dkim_ctr"))],
-        *[
-            c.alias(c_name)
-            for c, c_name in zip(segment_columns("o_non_dkim_", "o_non_dkim_drops"), ("non_dkim_ecpm", "non_dkim_ctr"))
-        ],
-    )
-    year = base.groupBy("offer_id").agg(
-        (F.coalesce(F.sum("y_rev_c"), F.lit(0)).cast("double") / 100).alias("y_revenue"),
-        F.coalesce(F.sum("y_delivered"), F.lit(0)).alias("y_delivered"),
-        F.coalesce(F.sum("y_clicks"), F.lit(0)).alias("y_clicks"),
-    ).select(
-        "offer_id",
-        ecpm("y_revenue", "y_delivered").alias("year_offer_ecpm"),
-        ctr_delivered_scaled_first("y_clicks", "y_delivered").alias("year_offer_ctr"),
-    )
+    creatives = creatives_with_offer_sums(base, days).withColumn("creative_ecpm", ecpm("c_revenue", "c_delivered"))
+    attached = attach_offer_attributes(creatives.withColumnRenamed("c_opportunity_cost", "opportunity_cost"), catalog)
+    flagged = flag_underperformers(attached, "creative_ecpm", max_ecpm, max_cost)
     bench = (benchmark if benchmark is not None else vertical_ctr_benchmark(drops)).select("vertical", "vertical_ctr")
     inventory = content_inventory(content)
 
@@ -184,14 +164,16 @@ def creative_loss_report(
         F.col("c_delivered").alias("delivered"),
         "opportunity_cost",
         F.col("c_drops").alias("drops"),
+        F.col("o_revenue").alias("offer_revenue"),
+        ecpm("o_revenue", "o_delivered").alias("offer_ecpm"),
+        ctr_delivered("o_clicks", "o_delivered").alias("offer_ctr"),
+        *[c.alias(n) for c, n in zip(segment_columns("o_dkim_", "o_dkim_drops"), ("dkim_ecpm", "dkim_ctr"))],
+        *[c.alias(n) for c, n in zip(segment_columns("o_non_dkim_", "o_non_dkim_drops"), ("non_dkim_ecpm", "non_dkim_ctr"))],
+        ecpm("y_revenue", "y_delivered").alias("year_offer_ecpm"),
+        ctr_delivered_scaled_first("y_clicks", "y_delivered").alias("year_offer_ctr"),
         *OFFER_ATTRIBUTES,
     )
-    joined = (
-        creative_cols.join(offer, "offer_id", "left")
-        .join(year, "offer_id", "left")
-        .join(bench, "vertical", "left")
-        .join(inventory, "offer_id", "left")
-    )
+    joined = creative_cols.join(bench, "vertical", "left").join(inventory, "offer_id", "left")
     return joined.select(
         *[
             metric_gap("creative_ecpm", "offer_ecpm").alias(c)

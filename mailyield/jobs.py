@@ -403,29 +403,33 @@ def low_health_account_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def creative_report_set_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save both creative loss reports and the creative upcoming drops under the newest send date."""
+    drops, anchor = _anchored(spark, data_dir)
     rows = report_sets.creative_report_set(
         spark,
-        t.drop_results(spark, data_dir),
+        drops,
         t.offer_catalog(spark, data_dir),
         t.content_library(spark, data_dir),
         t.drop_schedule(spark, data_dir),
         t.data_sources(spark, data_dir),
         config.report_as_of(spark),
         sinks.tables_root(spark),
+        anchor,
     )
     return report_sets.dated_result(spark, rows)
 
 
 def offer_report_set_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save both offer loss reports and the offer upcoming drops under the newest send date."""
+    drops, anchor = _anchored(spark, data_dir)
     rows = report_sets.offer_report_set(
         spark,
-        t.drop_results(spark, data_dir),
+        drops,
         t.offer_catalog(spark, data_dir),
         t.drop_schedule(spark, data_dir),
         t.data_sources(spark, data_dir),
         config.report_as_of(spark),
         sinks.tables_root(spark),
+        anchor,
     )
     return report_sets.dated_result(spark, rows)
 
@@ -456,16 +460,16 @@ def daily_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     whole undated table), so a run restarted after a stop converges to the
     result of one clean run.
     """
-    drops = t.drop_results(spark, data_dir)
+    drops, anchor = _anchored(spark, data_dir)
     catalog = t.offer_catalog(spark, data_dir)
     schedule = t.drop_schedule(spark, data_dir)
     sources = t.data_sources(spark, data_dir)
     as_of = config.report_as_of(spark)
     root = sinks.tables_root(spark)
     dated = report_sets.creative_report_set(
-        spark, drops, catalog, t.content_library(spark, data_dir), schedule, sources, as_of, root
+        spark, drops, catalog, t.content_library(spark, data_dir), schedule, sources, as_of, root, anchor
     )
-    dated += report_sets.offer_report_set(spark, drops, catalog, schedule, sources, as_of, root)
+    dated += report_sets.offer_report_set(spark, drops, catalog, schedule, sources, as_of, root, anchor)
     tables = report_sets.health_tables(
         spark, drops, t.affiliate_overrides(spark, data_dir), config.health_start(spark), root
     )

@@ -188,11 +188,17 @@ def _history_sums(drops: DataFrame, anchor: dt.date, days: int, keys: list[str],
 
 
 def publisher_creative_history(
-    drops: DataFrame, catalog: DataFrame, anchor: dt.date, days: int = 120, wanted: DataFrame | None = None
+    drops: DataFrame,
+    catalog: DataFrame,
+    anchor: dt.date,
+    days: int = 120,
+    wanted: DataFrame | None = None,
+    benchmark: DataFrame | None = None,
 ) -> DataFrame:
     """Per publisher, offer and creative over the window, with the offer vertical's benchmark CTR.
 
-    ``wanted`` limits the history to the keys it lists; the benchmark covers all drops.
+    ``wanted`` limits the history to the keys it lists; the benchmark covers all
+    drops and may be passed in precomputed.
 
     One row per active catalog row of the offer (one with NULL vertical when
     there is none).
@@ -211,7 +217,7 @@ def publisher_creative_history(
         ecpm("revenue", "delivered").alias("creative_ecpm"),
     )
     with_vertical = attach_offer_attributes(history, catalog, ["vertical"])
-    bench = vertical_ctr_benchmark(drops).select("vertical", "vertical_ctr")
+    bench = (benchmark if benchmark is not None else vertical_ctr_benchmark(drops)).select("vertical", "vertical_ctr")
     return with_vertical.join(bench, "vertical", "left").select(
         *history.columns, "vertical", "vertical_ctr"
     )

@@ -109,15 +109,19 @@ def creative_upcoming_drops(
     anchor: dt.date,
     as_of: dt.datetime,
     history_days: int = CREATIVE_HISTORY_DAYS,
+    benchmark: DataFrame | None = None,
 ) -> DataFrame:
-    """Future drops whose creative id contains a flagged id, with owners, history and rep."""
+    """Future drops whose creative id contains a flagged id, with owners, history and rep.
+
+    ``benchmark`` may carry a precomputed vertical benchmark.
+    """
     future = future_drops(schedule, as_of)
     matched = contained_ids(future, "creative_id", flagged_ids, "creative_id").select(
         F.col("text").alias("creative_id")
     ).distinct()
     using_flagged = future.join(matched, "creative_id", "left_semi")
     owned = _owned_future_drops(using_flagged, data_sources)
-    history = publisher_creative_history(drops, catalog, anchor, history_days, owned).select(
+    history = publisher_creative_history(drops, catalog, anchor, history_days, owned, benchmark).select(
         F.col("publisher").alias("h_publisher"),
         F.col("offer_id").alias("h_offer_id"),
         F.col("creative_id").alias("h_creative_id"),

@@ -29,6 +29,10 @@ class WordStore:
         """Whether the text's ids are those of its words between spaces."""
         raise NotImplementedError
 
+    def words_of(self, text: str) -> list[str]:
+        """The words of a separable text."""
+        return text.split(" ")
+
     def encode_whole(self, text: str) -> bytes:
         raise NotImplementedError
 
@@ -49,7 +53,7 @@ class WordStore:
         yield from self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        split = [text.split(" ") if text and self.separable(text) else None for text in texts]
+        split = [self.words_of(text) if text and self.separable(text) else None for text in texts]
         found = [None if words is None else list(map(self.known.get, words)) for words in split]
         unknown = {word for words, ids in zip(split, found) if ids and None in ids for word, known in zip(words, ids) if known is None}
         if unknown and len(self.known) > MAX_WORDS:
@@ -76,6 +80,7 @@ class WordEncoder(WordStore):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known[""] = b""
         self.lowers = self._encode(["AbC"]) == self._encode(["abc"])
+        self.breaks_at_newline = self._encode(["a\nb"]) == self._encode(["a b"])
         vocabulary = self.tokenizer.get_vocab()
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -84,6 +89,9 @@ class WordEncoder(WordStore):
     def separable(self, text: str) -> bool:
         return not any(token in text for token in self.special)
 
+    def words_of(self, text: str) -> list[str]:
+        return (text.replace("\n", " ") if self.breaks_at_newline else text).split(" ")
+
     def encode_whole(self, text: str) -> bytes:
         return self._encode([text])[0]
 
@@ -104,8 +112,8 @@ class WordEncoder(WordStore):
         plain = {word: stem for word, stem in stems.items() if stem.isalpha()}
         new = [stem for stem in set(plain.values()) if stem not in self.known]
         if new:
-            ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, dtype="<u4")
-            data, ends = ids.tobytes(), (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            data = self.encode_whole(" ".join(new))
+            ends = (4 * (np.flatnonzero(self.ends_word[np.frombuffer(data, dtype="<u4")]) + 1)).tolist()
             if len(ends) == len(new):
                 self.known.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends))))
             else:

@@ -135,7 +135,7 @@ def pack_documents(
             ends = np.cumsum([len(data) // 4 for _, data in held])
             places, penalties = _possible_cuts(ids, ends, sentence_ends, sequence_length)
             cuts = places[best_cuts(places, penalties, sequence_length)]
-            edges = np.union1d(cuts, ends)
+            edges = np.union1d(cuts[1:], ends)
             starts, stops = np.concatenate([[0], edges[:-1]]), edges
             doc = np.searchsorted(ends, starts, side="right")
             doc_starts = np.concatenate([[0], ends[:-1]])

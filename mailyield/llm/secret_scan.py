@@ -154,12 +154,12 @@ def randomness_limits(docs: DataFrame, text_col: str = "text", rate: float = FAL
     return {row["band"]: row["least"] for row in kept.groupBy("band").agg(F.min("surprise").alias("least")).collect()}
 
 
-def scan_secrets(docs: DataFrame, text_col: str = "text", rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
-    """``docs`` with a column ``secrets``: array of (start, stop, kind), ordered by start, then kind.
+def scan_secrets(docs: DataFrame, text_col: str = "text", rate: float = FALSE_DISCOVERY_RATE, into: str = "secrets") -> DataFrame:
+    """``docs`` with a column ``into``: array of (start, stop, kind), ordered by start, then kind.
 
     Places count code points and ``stop`` is exclusive; ``kind`` indexes
     ``KINDS``. Random tokens that overlap a known shape are not repeated. NULL
-    and empty texts have an empty array. An existing column ``secrets`` is
+    and empty texts have an empty array. An existing column of that name is
     replaced; all other columns stay.
     """
     limits = randomness_limits(docs, text_col, rate)
@@ -172,20 +172,20 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", rate: float = FALSE_DI
         found = found.withColumn("_random", F.filter(_long_tokens(text), lambda t: free(t) & (_surprise(t["word"]) >= limit[_length_band(t["word"])])))
         spans = F.concat("_known", "_random")
     bare = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["stop"].alias("stop")))
-    return found.withColumn("secrets", F.array_sort(bare)).drop("_known", "_random")
+    return found.withColumn(into, F.array_sort(bare)).drop("_known", "_random")
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", rate: float = FALSE_DISCOVERY_RATE, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in the text replaced by ``mask``; overlapping secrets share one mask."""
     masked = F.expr(f"""
-        if(size(secrets) = 0, `{text_col}`, aggregate(
-            secrets,
+        if(size(_found_secrets) = 0, `{text_col}`, aggregate(
+            _found_secrets,
             named_struct('at', 0, 'parts', cast(array() as array<string>)),
             (acc, s) -> named_struct(
                 'at', greatest(acc.at, s.stop),
                 'parts', if(s.start < acc.at, acc.parts, concat(acc.parts, array(substring(`{text_col}`, acc.at + 1, s.start - acc.at), '{mask}')))),
             acc -> concat(array_join(acc.parts, ''), substring(`{text_col}`, acc.at + 1))))""")
-    return scan_secrets(docs, text_col, rate).withColumn(text_col, masked).drop("secrets")
+    return scan_secrets(docs, text_col, rate, "_found_secrets").withColumn(text_col, masked).drop("_found_secrets")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,3 +17,9 @@ def test_grouped_texts_have_the_ids_of_whole_texts(monkeypatch):
         gauge = VocabularyGauge(model)
         whole = [gauge.encode_whole(text) if text else b"" for text in TEXTS]
         assert list(gauge.encode_texts(TEXTS)) == whole
+
+
+def test_words_may_end_at_line_breaks():
+    encoder = word_tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [*TEXTS, "a\nb", "one.\n\nTwo!\n", "\n", "don't\n's", "ΑΣ\nΣΑ", "x\r\ny", "<|endoftext|>\na"]
+    assert list(encoder.encode_texts(texts)) == [encoder.encode_whole(text) if text else b"" for text in texts]

@@ -9,6 +9,7 @@ size cannot overlap much, so such pairs are settled by their lengths alone.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 import numpy as np
@@ -18,36 +19,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHAIN_WORDS = 3
+#: After so many words without a common word, each further word starts a signature until the next common one.
+MAX_GAP = 8
 
 #: Common words of English, French, German and Spanish that start a signature.
 ANCHORS = frozenset(
-    b"a an and are as at be by for from in is it of on or that the this to was with "
-    b"au aux ce dans de des du en est et la le les ne par pas pour que qui sur un une "
-    b"auf das dem den der die ein eine einer ist mit nicht und von zu "
-    b"con del el los las no para por se su una y".split()
+    "a an and are as at be by for from in is it of on or that the this to was with "
+    "au aux ce dans de des du en est et la le les ne par pas pour que qui sur un une "
+    "auf das dem den der die ein eine einer ist mit nicht und von zu "
+    "con del el los las no para por se su una y".split()
 )
+#: Words are runs of letters and digits; punctuation and symbols around them do not count.
+WORD = re.compile(r"[^\W_]+")
 
 
 def signatures(text: str | None, chain_words: int = CHAIN_WORDS) -> np.ndarray:
     """Distinct 32-bit signature hashes of a text, ascending.
 
-    Near the end chains are shorter. A text without common words uses each of
-    its words as an anchor; a text without words has no signatures.
+    Whether a word starts a signature depends on the few words before it alone,
+    so an edit changes only the signatures around it, also where it brings the
+    first common word into a list of names. The start of a text counts as a
+    place far from common words, which gives short texts signatures too. Near the
+    end chains are shorter; a text without words has no signatures.
     """
-    words = (text or "").encode().lower().split()
-    content = [i for i, word in enumerate(words) if word not in ANCHORS]
+    words = WORD.findall((text or "").lower())
+    content = [word for word in words if word not in ANCHORS]
     digest = xxhash.xxh32_intdigest
-    if len(content) == len(words):
-        chains = {digest(b" ".join(words[i : i + chain_words])) for i in range(len(words))}
-    else:
-        chains = set()
-        content_words = [words[i] for i in content]
-        before = 0
-        for i, word in enumerate(words):
-            if before < len(content) and content[before] == i:
-                before += 1
-            else:
-                chains.add(digest(b" ".join((word, *content_words[before : before + chain_words]))))
+    chains = set()
+    before, gap = 0, MAX_GAP
+    for word in words:
+        if word in ANCHORS:
+            gap = 0
+        else:
+            before += 1
+            gap += 1
+            if gap <= MAX_GAP:
+                continue
+        chains.add(digest(" ".join((word, *content[before : before + chain_words]))))
     return np.sort(np.fromiter(chains, dtype=np.uint32, count=len(chains)))
 
 

@@ -3,7 +3,8 @@
 A line that a large share of a site's pages repeat (menus, notices, licence
 texts) says nothing about a page. For every host the pages holding a line are
 counted and divided by the host's pages; lines above the ratio are dropped from
-all of the host's pages. Only native expressions run, and no page's text is
+all of the host's pages. Copies of a page count as one page, or else a page
+copied often would lose its own text. Only native expressions run, and no page's text is
 shuffled unless the lines to drop outgrow a broadcast.
 """
 
@@ -33,18 +34,21 @@ def boilerplate_lines(
     """Per host, the keys of the lines that more than ``max_share`` of its pages hold.
 
     A line must be on ``min_pages`` pages at least, so small sites keep their
-    texts. A page counts once however often it repeats a line. Each host's
+    texts. A page counts once however often it repeats a line, and pages of the
+    same lines count as one, whatever their order and white space. Each host's
     list is bounded: it has at most (mean lines of a page) / ``max_share`` keys.
     """
     lines = F.filter(F.split(F.col(text_col), "\n"), lambda line: F.trim(line) != "")
-    known = pages.where(F.col(host_col).isNotNull())
+    keys = F.array_sort(F.array_distinct(F.transform(lines, _line_key)))
+    known = pages.where(F.col(host_col).isNotNull()).select(F.col(host_col).alias("host"), keys.alias("lines"))
+    distinct = stored(known.withColumn("page", F.xxhash64("lines")).dropDuplicates(["host", "page"]).select("host", "lines"), "page-lines")
     holding = (
-        known.select(F.col(host_col).alias("host"), F.explode(F.array_distinct(F.transform(lines, _line_key))).alias("line"))
+        distinct.select("host", F.explode("lines").alias("line"))
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("holding"))
         .where(F.col("holding") >= min_pages)
     )
-    totals = known.groupBy(F.col(host_col).alias("host")).agg(F.count(F.lit(1)).alias("pages"))
+    totals = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     return (
         holding.join(totals, "host")
         .where(F.col("holding") > max_share * F.col("pages"))

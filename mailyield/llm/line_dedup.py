@@ -1,6 +1,6 @@
 """Removal of boilerplate lines by how often they occur on a site.
 
-A line that a large share of a site's pages repeat (menus, notices, licence
+A line that many of a site's pages repeat (menus, notices, licence
 texts) says nothing about a page. For every host the pages holding a line are
 counted and divided by the host's pages; lines above the ratio are dropped from
 all of the host's pages. Copies of a page count as one page, or else a page
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from mailyield.llm.storage import read_documents, stored
 
-MAX_PAGE_SHARE = 0.1
+#: Whole sentences hardly ever recur on a site, and headings or short replies ("Introduction", "Thank you.") on a few
+#: pages in a thousand. What one page in a hundred repeats comes from the site.
+MAX_PAGE_SHARE = 0.01
 MIN_PAGES = 5
 
 _LINES = "_page_lines"

@@ -7,8 +7,9 @@ used. Ordinary text of one language gives much the same values everywhere;
 garbled text, binary dumps and symbol noise do not.
 
 What is ordinary is read from the corpus: for each language (or script, where
-the language is not known) the quartiles over all documents give a band, and a
-text outside of it is rejected.
+the language is not known) and length the quartiles over all documents give a
+band, and a text outside of it is rejected. Length matters because short texts
+vary more and repeat fewer tokens.
 """
 
 from __future__ import annotations
@@ -28,12 +29,13 @@ from mailyield.llm.storage import read_documents, stored
 PHRASE_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: A band reaches this many interquartile ranges beyond the quartiles, and at least this far in the measure's own unit.
-BAND_RANGES = 6.0
-LEAST_MARGIN = {"chars_per_token": 0.3, "byte_share": 0.02, "token_entropy": 0.1}
-#: Texts with fewer tokens are too short for their measures to mean anything.
-MIN_TOKENS = 200
-#: Languages with fewer measurable texts are judged by the band of all texts.
+#: A band reaches this many interquartile ranges beyond the quartiles (the usual fence for far outliers), and at
+#: least this far in the measure's own unit.
+BAND_RANGES = 3.0
+LEAST_MARGIN = {"chars_per_token": 0.15, "byte_share": 0.02, "token_entropy": 0.05}
+#: So many raw bytes, two emoji, are ordinary in a text of any length.
+FREE_BYTES = 8
+#: Groups of fewer texts give no band of their own.
 MIN_TEXTS = 50
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -138,38 +140,60 @@ def measure_texts(docs: DataFrame, model_file: str, text_col: str = "text", lang
 
 def _bands(measured: DataFrame, *keys: str) -> DataFrame:
     """Lowest and highest ordinary value of each fertility measure, for each group of ``keys``."""
-    columns = [F.count(F.lit(1)).alias("texts")]
+    columns = []
     for name, margin in LEAST_MARGIN.items():
         quartiles = F.percentile_approx(name, [0.25, 0.75], 1000)
         reach = F.greatest(F.lit(margin), BAND_RANGES * (quartiles[1] - quartiles[0]))
-        columns.append(F.struct((quartiles[0] - reach).alias("low"), (quartiles[1] + reach).alias("high")).alias(f"{name}_band"))
-    return measured.where(F.col("n_tokens") >= MIN_TOKENS).groupBy(*keys).agg(*columns)
+        columns.append(F.struct((quartiles[0] - reach).alias("low"), (quartiles[1] + reach).alias("high")).alias(name))
+    return measured.groupBy(*keys).agg(F.count(F.lit(1)).alias("texts"), F.struct(*columns).alias("bands"))
+
+
+def ordinary_bands(measured: DataFrame) -> DataFrame:
+    """The bands for each language and length class (a doubling of the token count) of ``measured``.
+
+    They come from the first of these groups with ``MIN_TEXTS`` texts: the
+    class, the class with its two neighbours, the same two over all languages.
+    Languages and classes without any are left out.
+    """
+    # Each text counts in its own class and, marked as wide, in that class and the ones beside it.
+    classes = F.array(*(F.struct(F.lit(wide).alias("wide"), (F.col("length_class") + step).alias("near")) for wide, step in ((0, 0), (1, -1), (1, 0), (1, 1))))
+    scopes = F.array(F.struct(F.lit(0).alias("shared"), F.col("language").alias("scope")), F.struct(F.lit(1).alias("shared"), F.lit("").alias("scope")))
+    counted = measured.withColumn("class", F.explode(classes)).withColumn("group", F.explode(scopes)).select("class.*", "group.*", *LEAST_MARGIN)
+    found = _bands(counted, "shared", "scope", "wide", "near").where(F.col("texts") >= MIN_TEXTS)
+    wanted = measured.select("language", "length_class").distinct().withColumn("group", F.explode(scopes)).select("language", F.col("length_class").alias("near"), "group.*")
+    return (
+        wanted.join(found, ["shared", "scope", "near"])
+        .groupBy("language", F.col("near").alias("length_class"))
+        .agg(F.min_by("bands", 2 * F.col("shared") + F.col("wide")).alias("bands"))
+    )
 
 
 def judge_quality(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Measures of every document, ``base_failed`` for the counting rules and ``kept`` for the verdict.
 
-    NULL and empty texts have no words and fail. Texts under ``MIN_TOKENS``
-    tokens are judged by the counting rules alone.
+    NULL and empty texts have no words and fail. Texts that fail the counting
+    rules do not shape the bands.
     """
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = stored(
         measure_texts(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")), model_file)
         .select("doc_id", "lang", "measures.*")
         .withColumn("language", F.coalesce("lang", "script"))
-        .drop("lang", "script"),
+        .drop("lang", "script")
+        .withColumn("base_failed", failed),
         "measures",
     )
-    own = _bands(measured, "language").where(F.col("texts") >= MIN_TEXTS).drop("texts")
-    overall = _bands(measured).drop("texts").select(F.struct("*").alias("overall"))
-    judged = measured.join(F.broadcast(overall), how="cross").join(own, "language", "left")
-    ordinary = F.lit(True)
-    for name in LEAST_MARGIN:
-        band = F.coalesce(f"{name}_band", f"overall.{name}_band")
-        ordinary &= F.col(name).between(band["low"], band["high"])
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return judged.select(
-        *measured.columns, failed.alias("base_failed"), (~failed & ((F.col("n_tokens") < MIN_TOKENS) | F.coalesce(ordinary, F.lit(True)))).alias("kept")
-    )
+    length_class = F.floor(F.log2(F.col("n_tokens") + 1)).cast("int").alias("length_class")
+    sound = measured.where(~F.col("base_failed")).select("language", length_class, *LEAST_MARGIN)
+    own = stored(ordinary_bands(sound), "bands")
+    overall = _bands(sound).select(F.col("bands").alias("overall"))
+    judged = measured.select("*", length_class).join(F.broadcast(overall), how="cross").join(own, ["language", "length_class"], "left")
+    ordinary = F.col("byte_share") * F.col("n_tokens") <= FREE_BYTES
+    bands = F.coalesce("bands", "overall")
+    ordinary |= F.col("byte_share") <= bands["byte_share"]["high"]
+    for name in ("chars_per_token", "token_entropy"):
+        ordinary &= F.col(name).between(bands[name]["low"], bands[name]["high"])
+    return judged.select(*measured.columns, (~F.col("base_failed") & F.coalesce(ordinary, F.lit(True))).alias("kept"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

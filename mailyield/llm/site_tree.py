@@ -5,7 +5,7 @@ per host, whose nodes are element paths with classes. Each node keeps how its
 layout (the child elements) and its content vary from page to page. A branch that
 looks and reads the same on most pages has low entropy, says nothing about a page
 and is removed; so are branches whose element or class name states a role such
-as navigation, advert or reader comments. If a page marks its article, only text
+as navigation, advert or reader comments, unless it holds the main text. If a page marks its article, only text
 inside of it remains.
 
 Merging needs one short row per node and page, combined before the shuffle. The
@@ -18,6 +18,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -48,8 +49,10 @@ BLOCKS = frozenset(
 #: Blocks that hold text directly; inside an article they are never judged by entropy.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
 ARTICLES = frozenset(("article", "main"))
+#: Elements whose class, id or role says nothing against their text.
+WHOLE_PAGE = ARTICLES | {"html", "body"}
 #: Elements, and words in class, id or role, that state another role than main text.
-OTHER_ELEMENTS = frozenset("aside button dialog footer form head menu nav select".split())
+OTHER_ELEMENTS = frozenset("aside button dialog footer head menu nav select".split())
 OTHER_ROLES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu modal nav "
     "navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe".split()
@@ -58,39 +61,69 @@ OTHER_ROLES = frozenset(
 
 @dataclass
 class Node:
-    """An open element: its path, where its text begins, and what is known about it."""
+    """An element: its path, the blocks of text in it, and what is known about it."""
 
     name: str
     path: str
+    parent: Node | None
     first_block: int
     in_article: bool
+    #: Inside of an element that never holds main text.
     other: bool
+    #: A word in class, id or role, or being a form, suggests another role.
+    marked: bool = False
+    end_block: int = 0
     children: list[str] = field(default_factory=list)
 
 
+def _drop_marked(elements: list[Node], blocks: list[tuple[str, Node]]) -> None:
+    """Set ``other`` for marked elements and all they contain, except for those that hold the page's main text.
+
+    A wrapper may be called "has-sidebar" or be a form. So a mark does not count
+    on an element around the article or around most of the page's text. With an
+    article elsewhere, a long part such as the comments stays marked.
+    """
+    sizes = [0, *accumulate(0 if node.other else len(text) for text, node in blocks)]
+    size = lambda node: sizes[node.end_block] - sizes[node.first_block]
+    under_mark = {id(elements[0]): False}
+    for node in elements[1:]:
+        under_mark[id(node)] = node.marked or under_mark[id(node.parent)]
+    articles = [node for node in elements if node.name in ARTICLES and size(node)]
+    article = max(articles, key=lambda node: (not under_mark[id(node)], node.name == "article", size(node)), default=None)
+    apart = article is not None and article.name == "article"
+    around = set()
+    outer = article and article.parent
+    while outer:
+        around.add(id(outer))
+        outer = outer.parent
+    for node in elements[1:]:
+        if node.marked and id(node) not in around:
+            elsewhere = apart and not article.first_block <= node.first_block < article.end_block
+            node.other |= elsewhere or 2 * size(node) <= sizes[-1]
+        node.other |= node.parent.other
+
+
 def walk_page(source: str | None) -> tuple[list[tuple[str, str, bool]], list[tuple[str, int, int, str]]]:
     """Text blocks and element nodes of a page.
 
     Blocks are (text, path, in article), in page order, without those of other
     roles. Nodes are (path, first block, end block, child elements).
     """
-    blocks: list[tuple[str, str, bool]] = []
-    nodes: list[tuple[str, int, int, str]] = []
-    stack = [Node("", "", 0, False, False)]
+    blocks: list[tuple[str, Node]] = []
+    stack = [Node("", "", None, 0, False, False)]
+    elements = stack[:]
     parts: list[str] = []
     at = 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
-        if text and not stack[-1].other:
-            blocks.append((text, stack[-1].path, stack[-1].in_article))
+        if text:
+            blocks.append((text, stack[-1]))
         parts.clear()
 
     def close(count: int) -> None:
         for _ in range(count):
-            node = stack.pop()
-            if not node.other:
-                nodes.append((node.path, node.first_block, len(blocks), " ".join(node.children)))
+            stack.pop().end_block = len(blocks)
 
     source = source or ""
     for token in TOKEN.finditer(source):
@@ -115,17 +148,22 @@ def walk_page(source: str | None) -> tuple[list[tuple[str, str, bool]], list[tup
         words = re.findall(r"[a-z]+", " ".join(a or b or c for a, b, c in LABELS.findall(token["rest"])).lower())
         style = ".".join([name, *words])
         parent.children.append(style)
-        other = parent.other or name in OTHER_ELEMENTS or (name == "header" and not parent.in_article) or not OTHER_ROLES.isdisjoint(words)
-        stack.append(Node(name, f"{parent.path}/{style}", len(blocks), parent.in_article or name in ARTICLES, other))
+        other = parent.other or name in OTHER_ELEMENTS or (name == "header" and not parent.in_article)
+        marked = name not in WHOLE_PAGE and (name == "form" or not OTHER_ROLES.isdisjoint(words))
+        stack.append(Node(name, f"{parent.path}/{style}", parent, len(blocks), parent.in_article or name in ARTICLES, other, marked))
+        elements.append(stack[-1])
     parts.append(source[at:])
     end_block()
-    close(len(stack) - 1)
-    return blocks, nodes
+    close(len(stack))
+    _drop_marked(elements, blocks)
+    kept = [0, *accumulate(not node.other for _, node in blocks)]
+    nodes = [(node.path, kept[node.first_block], kept[node.end_block], " ".join(node.children)) for node in elements[1:] if not node.other]
+    return [(text, node.path, node.in_article) for text, node in blocks if not node.other], nodes
 
 
 def _judged(path: str, in_article: bool) -> bool:
     name = path.rpartition("/")[2].partition(".")[0]
-    return not (name in ARTICLES or name in ("html", "body") or (in_article and name in TEXT_BLOCKS))
+    return not (name in WHOLE_PAGE or (in_article and name in TEXT_BLOCKS))
 
 
 def main_text(source: str | None, unimportant: frozenset[str] = frozenset()) -> str:

@@ -8,30 +8,56 @@ the rest, so memory stays bounded on any input.
 
 from __future__ import annotations
 
+import codecs
+import gc
 import os
+import re
+import string
+import unicodedata
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MAX_WORDS = 800_000
 #: Texts are encoded together until they hold this many characters.
-GROUP_CHARS = 500_000
+GROUP_CHARS = 2_000_000
+#: White space next to white space, or other than a space or a line break; and the character that marks cuts.
+UNEVEN_SPACE = re.compile(r"\s\s|[^\S \n]|\0")
+#: Vocabularies over bytes write the bytes that have no visible sign in Latin-1 as the characters from 256 on.
+UNSEEN_BYTES = [*range(33), *range(127, 161), 173]
+BYTE_SIGNS = "".join(chr(byte if byte not in UNSEEN_BYTES or byte == ord("\n") else 256 + UNSEEN_BYTES.index(byte)) for byte in range(256))
+
+
+@contextmanager
+def no_collection() -> Iterator[None]:
+    """Spares Python the search for reference cycles while many small lists are made."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
 
 
 class WordStore:
     """Ids of the words met so far; subclasses say how new words and whole texts are encoded."""
 
+    between = " "
+
     def __init__(self) -> None:
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
 
     def separable(self, text: str) -> bool:
         """Whether the text's ids are those of its words between spaces."""
         raise NotImplementedError
 
-    def words_of(self, text: str) -> list[str]:
-        """The words of a separable text."""
-        return text.split(" ")
+    def spread(self, text: str) -> str:
+        """A separable text with ``between`` wherever a word ends and the next begins."""
+        return text
 
     def encode_whole(self, text: str) -> bytes:
         raise NotImplementedError
@@ -53,24 +79,29 @@ class WordStore:
         yield from self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        split = [self.words_of(text) if text and self.separable(text) else None for text in texts]
-        found = [None if words is None else list(map(self.known.get, words)) for words in split]
-        unknown = {word for words, ids in zip(split, found) if ids and None in ids for word, known in zip(words, ids) if known is None}
+        """Each distinct word of the group is looked up or learned once; Arrow does the splitting and joining."""
+        whole = [text and not self.separable(text) for text in texts]
+        spread = pa.array(["" if apart else self.spread(text) for text, apart in zip(texts, whole)], pa.large_string())
+        split = pc.split_pattern(spread, self.between)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        found = list(map(self.known.get, words))
+        unknown = {word for word, ids in zip(words, found) if ids is None}
         if unknown and len(self.known) > MAX_WORDS:
             for _ in range(MAX_WORDS // 2):
                 self.known.popitem()
         new = self.learn(unknown) if unknown else {}
-        for text, words, ids in zip(texts, split, found):
-            if words is None:
-                yield self.encode_whole(text) if text else b""
-            elif None in ids:
-                yield b"".join([new[word] if known is None else known for word, known in zip(words, ids)])
-            else:
-                yield b"".join(ids)
+        data = [new[word] if ids is None else ids for word, ids in zip(words, found)]
+        lengths = np.fromiter(map(len, data), np.int64, len(data)) // 4
+        ids = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), pa.array(np.frombuffer(b"".join(data), dtype="<u4")))
+        stream = ids.take(coded.indices).flatten().to_numpy()
+        ends = np.concatenate([[0], np.cumsum(lengths[coded.indices.to_numpy()])])[split.offsets.to_numpy()].tolist()
+        for text, apart, start, end in zip(texts, whole, ends, ends[1:]):
+            yield self.encode_whole(text) if apart else stream[start:end].tobytes()
 
 
-class WordEncoder(WordStore):
-    """Token ids of texts, as little-endian 32-bit numbers, equal to encoding each whole text."""
+class BytePairEncoder(WordStore):
+    """Base of encoders for vocabularies over bytes; ids are little-endian 32-bit numbers, equal to those of each whole text."""
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -78,53 +109,85 @@ class WordEncoder(WordStore):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known[""] = b""
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def encode_whole(self, text: str) -> bytes:
+        return self._encode([text])[0]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def is_plain(self, stem: str) -> bool:
+        """Whether the tokenizer keeps a word together."""
+        return stem.isalpha()
+
+    def learn(self, words: set[str]) -> dict[str, bytes]:
+        """Words of letters go straight to the vocabulary's merges; marks after them are words of their own."""
+        stems = {word: word.rstrip(string.punctuation) for word in words}
+        plain = {word: stem for word, stem in stems.items() if self.is_plain(stem)}
+        new = [stem for stem in set(plain.values()) if stem not in self.known]
+        if new:
+            tokenize = self.tokenizer.model.tokenize
+            signs = codecs.charmap_decode("\n".join(new).encode(), "strict", BYTE_SIGNS)[0].split("\n")
+            with no_collection():
+                found = [[token.id for token in tokenize(word)] for word in signs]
+            data = np.fromiter(chain.from_iterable(found), dtype="<u4").tobytes()
+            ends = [4 * end for end in accumulate(map(len, found))]
+            self.known.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends))))
+        marked = [(word, stem, word[len(stem) :]) for word, stem in plain.items() if word != stem]
+        marks = {mark: self.encode_whole(mark) for mark in {mark for _, _, mark in marked}}
+        self.known.update({word: self.known[stem] + marks[mark] for word, stem, mark in marked})
+        rest = [word for word in words if word not in plain]
+        self.known.update(zip(rest, self._encode(rest)))
+        return {word: self.known[word] for word in words}
+
+
+class WordEncoder(BytePairEncoder):
+    """Ids of a vocabulary that drops white space."""
+
+    def __init__(self, tokenizer_file: str) -> None:
+        super().__init__(tokenizer_file)
         self.lowers = self._encode(["AbC"]) == self._encode(["abc"])
         self.breaks_at_newline = self._encode(["a\nb"]) == self._encode(["a b"])
         vocabulary = self.tokenizer.get_vocab()
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def separable(self, text: str) -> bool:
-        return not any(token in text for token in self.special)
-
-    def words_of(self, text: str) -> list[str]:
-        return (text.replace("\n", " ") if self.breaks_at_newline else text).split(" ")
+        if any(token in text for token in self.special):
+            return False
+        # Lower case of a sigma depends on its neighbours here but not in the tokenizer, which also composes accents.
+        return text.isascii() or (not (self.lowers and "Σ" in text) and unicodedata.is_normalized("NFC", text))
 
-    def encode_whole(self, text: str) -> bytes:
-        return self._encode([text])[0]
+    def spread(self, text: str) -> str:
+        text = text.lower() if self.lowers else text
+        return text.replace("\n", " ") if self.breaks_at_newline else text
 
     def ids_of(self, texts: list[str]) -> list[int]:
         """Ids of texts that are a single token each; others are left out."""
         encoded = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         return [ids[0] for ids in encoded if len(ids) == 1]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, words: set[str]) -> dict[str, bytes]:
-        """Plain words are encoded in one call and split at their last tokens."""
-        stems = {word: word[:-1] if word[-1] in ".," else word for word in words}
-        if self.lowers:
-            # Lower case of a sigma depends on its neighbours here but not in the tokenizer.
-            stems = {word: stem if "Σ" in stem else stem.lower() for word, stem in stems.items()}
-        plain = {word: stem for word, stem in stems.items() if stem.isalpha()}
-        new = [stem for stem in set(plain.values()) if stem not in self.known]
-        if new:
-            data = self.encode_whole(" ".join(new))
-            ends = (4 * (np.flatnonzero(self.ends_word[np.frombuffer(data, dtype="<u4")]) + 1)).tolist()
-            if len(ends) == len(new):
-                self.known.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends))))
-            else:
-                self.known.update(zip(new, self._encode(new)))
-        marks = {mark: self._encode([mark])[0] for mark in ".,"}
-        for word, stem in plain.items():
-            if word != stem:
-                self.known[word] = self.known[stem] + marks.get(word[-1], b"")
-        rest = [word for word in words if word not in plain]
-        self.known.update(zip(rest, self._encode(rest)))
-        return {word: self.known[word] for word in words}
+class ByteLevelEncoder(BytePairEncoder):
+    """Ids of a vocabulary in which a word takes the space before it along."""
+
+    between = "\0"
+
+    def separable(self, text: str) -> bool:
+        return not UNEVEN_SPACE.search(text) and not any(token in text for token in self.special)
+
+    def spread(self, text: str) -> str:
+        return text.replace(" ", "\0 ").replace("\n", "\0\n\0")
+
+    def is_plain(self, stem: str) -> bool:
+        return stem.isalpha() or (stem[:1] == " " and stem[1:].isalpha())
+
+
+@lru_cache(maxsize=2)
+def cached_byte_encoder(tokenizer_file: str) -> ByteLevelEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return ByteLevelEncoder(tokenizer_file)
 
 
 @lru_cache(maxsize=2)

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from mailyield import config
 from mailyield.functions.display import report_label
 from mailyield.functions.metrics import ctr_delivered, ecpm, metric_gap
-from mailyield.operators import health, inventory, performance
+from mailyield.operators import changepoints, health, inventory, performance
 from mailyield.operators.lookups import primary_dataset_owners as _primary_dataset_owners
 from mailyield.operators.windows import latest_send_date
-from mailyield.plans import audits, content_choice, display, loss_reports, report_sets, upcoming
+from mailyield.plans import account_ids, audits, content_choice, display, forecast, known_history, loss_reports, report_sets, upcoming
 from mailyield.plans.loss_reports import LONG_DAYS, LONG_MAX_COST, SHORT_DAYS, SHORT_MAX_COST
 from mailyield.sources import sinks
 from mailyield.sources import tables as t
@@ -165,6 +165,19 @@ def upcoming_drop_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scheduled_drop_ecpm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted eCPM of every future drop, and of the last two weeks' drops as a test."""
+    drops, anchor = _anchored(spark, data_dir)
+    return forecast.scheduled_drop_ecpm_forecast(
+        drops, t.offer_catalog(spark, data_dir), t.drop_schedule(spark, data_dir), anchor, config.report_as_of(spark)
+    )
+
+
+def drop_history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every drop with what was known that morning about its publisher and offer."""
+    return known_history.drop_history_as_of(t.drop_results(spark, data_dir), t.offer_catalog(spark, data_dir))
+
+
 def creative_fatigue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each creative's eCPM by week since its first drop."""
     return content_choice.creative_fatigue_curve(t.drop_results(spark, data_dir))
@@ -343,6 +356,11 @@ def shared_affiliate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.shared_affiliate_ids(t.drop_results(spark, data_dir), t.affiliate_overrides(spark, data_dir))
 
 
+def affiliate_override_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An own account id for every publisher that reports under the same id as another."""
+    return account_ids.affiliate_override_suggestions(t.drop_results(spark, data_dir), t.affiliate_overrides(spark, data_dir))
+
+
 def offer_lookup_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.offer_lookup_duplicates(t.offer_catalog(spark, data_dir))
 
@@ -370,6 +388,11 @@ def account_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.account_health(account_monthly_trend(spark, data_dir))
 
 
+def account_health_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each account's monthly revenue moved to a lastingly new level."""
+    return changepoints.account_health_changepoints(account_monthly_trend(spark, data_dir))
+
+
 def account_latest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.account_latest_health(account_health(spark, data_dir))
 

@@ -140,7 +140,8 @@ def merkle_manifest(
         F.struct(*[value.alias(name) for name, value in keep.items()], F.lit(True).alias("_kept")).alias("kept"),
     )
     placed = running(stored(digests, "leaves"), ["tree"], ["doc_id", "leaf"], sums={"index": F.lit(1)})
-    sizes = placed.groupBy("tree").agg(F.count(F.lit(1)).alias("n"))
+    # Written, so that its size is known and rows of a large source stay spread when it is small.
+    sizes = stored(placed.groupBy("tree").agg(F.count(F.lit(1)).alias("n")), "sizes")
     leaf_runs = stored(_runs(placed.join(sizes, "tree"), F.struct("doc_id", "source", "leaf", "kept")), "leaf-runs")
 
     # A leaf alone in its source has no inner node above it and stands for the source itself.

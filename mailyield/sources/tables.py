@@ -119,13 +119,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def drop_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drop results; NaN in a money column is a missing value and reads as NULL."""
-    drops = read_table(spark, data_dir, "drop_results")
+def missing_money_as_null(drops: DataFrame) -> DataFrame:
+    """Drop results whose money columns have NULL where a spreadsheet wrote NaN."""
     money = [field.name for field in DROP_RESULTS.fields if field.dataType.typeName() == "double"]
     return drops.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in money})
 
 
+def drop_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drop results; NaN in a money column is a missing value and reads as NULL."""
+    return missing_money_as_null(read_table(spark, data_dir, "drop_results"))
+
+
 def offer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "offer_catalog")
 

@@ -27,20 +27,23 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def start_changelog(
-    aggregate: DataFrame, path: str, checkpoint: str, available_now: bool = True
+def start_batches(
+    stream: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Run a streaming aggregate in update mode into a changelog table."""
-    writer = (
-        aggregate.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_writer(path))
-    )
+    """Hand every micro-batch of a stream to ``take``; ``available_now`` stops after what is present."""
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(take)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def start_changelog(
+    aggregate: DataFrame, path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Run a streaming aggregate in update mode into a changelog table."""
+    return start_batches(aggregate, changelog_writer(path), checkpoint, available_now, "update")
+
+
 def current_values(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Latest value of every group in a changelog table."""
     log = spark.read.parquet(path)

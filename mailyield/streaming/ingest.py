@@ -24,6 +24,18 @@ def drop_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
+def start_ingest(drops_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start appending the stream's drops to the ``target`` table.
+
+    ``available_now`` processes everything present and stops, which suits a
+    scheduled run; without it the query keeps polling for new files.
+    """
+    writer = drops_stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(target)
+
+
 def start_drop_ingest(
     spark: SparkSession,
     landing: str,
@@ -32,20 +44,8 @@ def start_drop_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start appending arriving drop files to the ``target`` table.
-
-    ``available_now`` processes everything present and stops, which suits a
-    scheduled run; without it the query keeps polling for new files.
-    """
-    writer = (
-        drop_stream(spark, landing, max_files_per_trigger)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(target)
+    """Start appending the drop files arriving in ``landing`` to the ``target`` table."""
+    return start_ingest(drop_stream(spark, landing, max_files_per_trigger), target, checkpoint, available_now)
 
 
 def ingested_drops(spark: SparkSession, target: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 import builders
@@ -22,21 +23,42 @@ def landing_with_months(spark, data_dir, folder):
     return drops
 
 
-def test_ingest_restart_neither_loses_nor_repeats(spark, data_root, tmp_path):
-    landing, target, ckpt = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ckpt")
-    drops = landing_with_months(spark, f"{data_root}/sf0.001", landing)
-    # First run: stop after the first micro-batch.
-    q = ingest.start_drop_ingest(spark, landing, target, ckpt, max_files_per_trigger=2, available_now=False)
-    q.processAllAvailable() if False else None
-    while q.lastProgress is None:
-        q.awaitTermination(0.5)
-    q.stop()
-    partial = ingest.ingested_drops(spark, target).count()
-    assert 0 < partial <= drops.count()
-    # Restart from the checkpoint and finish.
-    ingest.start_drop_ingest(spark, landing, target, ckpt, max_files_per_trigger=2).awaitTermination()
-    got = ingest.ingested_drops(spark, target)
-    assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in tables.as_export(drops).collect()])
+@pytest.fixture
+def halves(spark, data_root, tmp_path):
+    """The drops landed in two halves by report time; yields the landing folder after each."""
+    drops = tables.drop_results(spark, f"{data_root}/sf0.001")
+    middle = F.lit("2026-01-15 12:00:00").cast("timestamp_ntz")
+    landing = str(tmp_path / "landing")
+
+    def land():
+        for name, part in (("first", F.col("reported_at") < middle), ("second", F.col("reported_at") >= middle)):
+            drops.where(part).write.parquet(f"{landing}/half={name}")
+            yield landing
+
+    return drops, drops.where(F.col("reported_at") < middle), land()
+
+
+def test_ingest_restart_neither_loses_nor_repeats(spark, halves, tmp_path):
+    drops, first, landings = halves
+    for expected, landing in zip((first, drops), landings):
+        ingest.start_drop_ingest(spark, landing, str(tmp_path / "table"), str(tmp_path / "ckpt")).awaitTermination()
+        got = ingest.ingested_drops(spark, str(tmp_path / "table"))
+        assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in tables.as_export(expected).collect()])
+    assert 0 < first.count() < drops.count()
+
+
+def test_running_totals_go_on_after_a_restart(spark, halves, data_root, tmp_path):
+    drops, first, landings = halves
+    catalog = tables.offer_catalog(spark, f"{data_root}/sf0.001")
+    for expected, landing in zip((first, drops), landings):
+        stream = ingest.drop_stream(spark, landing)
+        running_totals.start_daily_publisher_totals(stream, str(tmp_path / "days"), str(tmp_path / "ckpt-days")).awaitTermination()
+        running_totals.start_offer_loss_flags(stream, str(tmp_path / "flags"), str(tmp_path / "ckpt-flags")).awaitTermination()
+        totals = running_totals.daily_publisher_totals(spark, str(tmp_path / "days")).agg(F.sum("drops"), F.sum("delivered")).first()
+        assert tuple(totals) == tuple(expected.where("publisher IS NOT NULL").agg(F.count("*"), F.sum("delivered")).first())
+        report = loss_reports.offer_loss_report(expected, catalog, expected.agg(F.max("send_date")).first()[0], 14, -1000.0)
+        flags = running_totals.offer_loss_flags(spark, str(tmp_path / "flags"), catalog)
+        assert not diff_rows([tuple(r) for r in flags.collect()], [tuple(r) for r in report.collect()])
 
 
 def test_streaming_offer_flags_equal_batch_report(spark, data_root, tmp_path):

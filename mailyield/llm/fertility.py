@@ -20,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyield.llm.sentencepiece_codec import PieceEncoder
@@ -35,7 +35,7 @@ BAND_RANGES = 3.0
 LEAST_MARGIN = {"chars_per_token": 0.15, "byte_share": 0.02, "token_entropy": 0.05}
 #: So many raw bytes, two emoji, are ordinary in a text of any length.
 FREE_BYTES = 8
-#: Groups of fewer texts give no band of their own.
+#: Groups of fewer texts give no band.
 MIN_TEXTS = 50
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -151,28 +151,28 @@ def _bands(measured: DataFrame, *keys: str) -> DataFrame:
 def ordinary_bands(measured: DataFrame) -> DataFrame:
     """The bands for each language and length class (a doubling of the token count) of ``measured``.
 
-    They come from the first of these groups with ``MIN_TEXTS`` texts: the
-    class, the class with its two neighbours, the same two over all languages.
-    Languages and classes without any are left out.
+    They come from the first of these groups of the language's texts that has
+    ``MIN_TEXTS``: the class, the class with its two neighbours, all lengths.
+    Languages without any are left out, as other languages say nothing about them.
     """
-    # Each text counts in its own class and, marked as wide, in that class and the ones beside it.
-    classes = F.array(*(F.struct(F.lit(wide).alias("wide"), (F.col("length_class") + step).alias("near")) for wide, step in ((0, 0), (1, -1), (1, 0), (1, 1))))
-    scopes = F.array(F.struct(F.lit(0).alias("shared"), F.col("language").alias("scope")), F.struct(F.lit(1).alias("shared"), F.lit("").alias("scope")))
-    counted = measured.withColumn("class", F.explode(classes)).withColumn("group", F.explode(scopes)).select("class.*", "group.*", *LEAST_MARGIN)
-    found = _bands(counted, "shared", "scope", "wide", "near").where(F.col("texts") >= MIN_TEXTS)
-    wanted = measured.select("language", "length_class").distinct().withColumn("group", F.explode(scopes)).select("language", F.col("length_class").alias("near"), "group.*")
-    return (
-        wanted.join(found, ["shared", "scope", "near"])
-        .groupBy("language", F.col("near").alias("length_class"))
-        .agg(F.min_by("bands", 2 * F.col("shared") + F.col("wide")).alias("bands"))
-    )
+
+    def groups(*pairs: tuple[int, Column]) -> Column:
+        return F.explode(F.array(*(F.struct(F.lit(width).alias("width"), near.cast("int").alias("near")) for width, near in pairs))).alias("group")
+
+    own, any_length = F.col("length_class"), F.lit(-1)
+    counted = measured.select("language", *LEAST_MARGIN, groups((0, own), (1, own - 1), (1, own), (1, own + 1), (2, any_length))).select("language", *LEAST_MARGIN, "group.*")
+    found = _bands(counted, "language", "width", "near").where(F.col("texts") >= MIN_TEXTS)
+    wanted = measured.select("language", "length_class").distinct().select("*", groups((0, own), (1, own), (2, any_length))).select("language", "length_class", "group.*")
+    return wanted.join(found, ["language", "width", "near"]).groupBy("language", "length_class").agg(F.min_by("bands", "width").alias("bands"))
 
 
 def judge_quality(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Measures of every document, ``base_failed`` for the counting rules and ``kept`` for the verdict.
 
     NULL and empty texts have no words and fail. Texts that fail the counting
-    rules do not shape the bands.
+    rules do not shape the bands. Languages of too few texts to show what is
+    ordinary in them are judged by the counting rules alone. Very long texts are
+    read whole, and repeated rows count each.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = stored(
@@ -186,10 +186,9 @@ def judge_quality(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     length_class = F.floor(F.log2(F.col("n_tokens") + 1)).cast("int").alias("length_class")
     sound = measured.where(~F.col("base_failed")).select("language", length_class, *LEAST_MARGIN)
     own = stored(ordinary_bands(sound), "bands")
-    overall = _bands(sound).select(F.col("bands").alias("overall"))
-    judged = measured.select("*", length_class).join(F.broadcast(overall), how="cross").join(own, ["language", "length_class"], "left")
+    judged = measured.select("*", length_class).join(own, ["language", "length_class"], "left")
     ordinary = F.col("byte_share") * F.col("n_tokens") <= FREE_BYTES
-    bands = F.coalesce("bands", "overall")
+    bands = F.col("bands")
     ordinary |= F.col("byte_share") <= bands["byte_share"]["high"]
     for name in ("chars_per_token", "token_entropy"):
         ordinary &= F.col(name).between(bands[name]["low"], bands[name]["high"])

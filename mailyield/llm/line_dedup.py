@@ -3,9 +3,11 @@
 A line that many of a site's pages repeat (menus, notices, licence
 texts) says nothing about a page. For every host the pages holding a line are
 counted and divided by the host's pages; lines above the ratio are dropped from
-all of the host's pages. Copies of a page count as one page, or else a page
-copied often would lose its own text. Only native expressions run, and no page's text is
-shuffled unless the lines to drop outgrow a broadcast.
+all of the host's pages. Copies and near copies of a page must not vote their own
+text out: equal pages count once, and pages that consist mostly of repeated
+lines do not count, since they repeat each other and not the site. Only native
+expressions run, and no page's text is shuffled unless the lines to drop outgrow a
+broadcast.
 """
 
 from __future__ import annotations
@@ -19,6 +21,10 @@ from mailyield.llm.storage import read_documents, stored
 #: pages in a thousand. What one page in a hundred repeats comes from the site.
 MAX_PAGE_SHARE = 0.01
 MIN_PAGES = 5
+#: A page counts as a near copy of others if repeated lines hold this share of its phrases of five words. Versions of
+#: a text share only some of their lines with all others, and what a site repeats is mostly shorter than a phrase.
+COPIED_SHARE = 0.5
+PHRASE_WORDS = 5
 
 _LINES = "_page_lines"
 _DROPPED = "_boilerplate_lines"
@@ -30,6 +36,28 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _phrases(line: Column) -> Column:
+    """How many phrases of ``PHRASE_WORDS`` words a line holds."""
+    line = F.trim(line)
+    spaces = F.length(line) - F.length(F.replace(line, F.lit(" ")))
+    return F.greatest(spaces + 2 - PHRASE_WORDS, F.lit(0))
+
+
+def _frequent(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
+    """Per host, a list of the lines on more than ``max_share`` of its ``pages`` (``host``, ``lines``: an array of keys)."""
+    # NULL stands for the page itself.
+    counted = pages.select("host", F.explode(F.array_append("lines", F.lit(None))).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("pages"))
+    frequent = counted.where(F.col("line").isNull() | (F.col("pages") >= min_pages))
+    totals = frequent.where("line IS NULL").select("host", F.col("pages").alias("total"))
+    return (
+        frequent.where("line IS NOT NULL")
+        .join(totals, "host")
+        .where(F.col("pages") > max_share * F.col("total"))
+        .groupBy("host")
+        .agg(F.collect_list("line").alias("frequent"))
+    )
+
+
 def boilerplate_lines(
     pages: DataFrame, host_col: str, text_col: str, max_share: float = MAX_PAGE_SHARE, min_pages: int = MIN_PAGES
 ) -> DataFrame:
@@ -37,26 +65,35 @@ def boilerplate_lines(
 
     A line must be on ``min_pages`` pages at least, so small sites keep their
     texts. A page counts once however often it repeats a line, and pages of the
-    same lines count as one, whatever their order and white space. Each host's
-    list is bounded: it has at most (mean lines of a page) / ``max_share`` keys.
+    same lines count as one, whatever their order and white space. Then the lines
+    found are counted again without the pages that are near copies of others: those
+    of whose phrases they hold ``COPIED_SHARE``. Each host's list is bounded: it has
+    at most (mean lines of a page) / ``max_share`` keys.
     """
     lines = F.filter(F.split(F.col(text_col), "\n"), lambda line: F.trim(line) != "")
-    keys = F.array_sort(F.array_distinct(F.transform(lines, _line_key)))
-    known = pages.where(F.col(host_col).isNotNull()).select(F.col(host_col).alias("host"), keys.alias("lines"))
-    distinct = stored(known.withColumn("page", F.xxhash64("lines")).dropDuplicates(["host", "page"]).select("host", "lines"), "page-lines")
-    holding = (
-        distinct.select("host", F.explode("lines").alias("line"))
-        .groupBy("host", "line")
-        .agg(F.count(F.lit(1)).alias("holding"))
-        .where(F.col("holding") >= min_pages)
+    keyed = F.array_sort(F.array_distinct(F.transform(lines, lambda line: F.struct(_line_key(line).alias("key"), _phrases(line).alias("size")))))
+    known = pages.where(F.col(host_col).isNotNull()).select(F.col(host_col).alias("host"), keyed.alias("keyed"))
+    distinct = stored(
+        known.select("host", F.transform("keyed", lambda line: line["key"]).alias("lines"), F.transform("keyed", lambda line: line["size"]).alias("sizes"))
+        .withColumn("page", F.xxhash64("lines"))
+        .dropDuplicates(["host", "page"])
+        .drop("page"),
+        "page-lines",
     )
-    totals = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    return (
-        holding.join(totals, "host")
-        .where(F.col("holding") > max_share * F.col("pages"))
-        .groupBy("host")
-        .agg(F.collect_list("line").alias("lines"))
+    repeated = stored(_frequent(distinct, max_share, min_pages), "repeated")
+    held = F.filter(F.arrays_zip("lines", "sizes"), lambda line: F.array_contains("frequent", line["lines"]))
+
+    def size(sizes: Column) -> Column:
+        return F.aggregate(sizes, F.lit(0), lambda total, one: total + one)
+
+    own = (
+        distinct.join(repeated, "host")
+        .withColumn("held", held)
+        .withColumns({"copied": size(F.col("held.sizes")), "all": size(F.col("sizes"))})
+        .where((F.col("copied") == 0) | (F.col("copied") < COPIED_SHARE * F.col("all")))
+        .select("host", F.col("held.lines").alias("lines"))
     )
+    return _frequent(own, max_share, min_pages).withColumnRenamed("frequent", "lines")
 
 
 def drop_boilerplate_lines(

@@ -26,7 +26,7 @@ from mailyield.llm.word_tokens import cached_byte_encoder
 
 END_OF_DOCUMENT = 2
 #: Ids of a segment, not counting the rest of its last document; its blocks are coded side by side.
-SEGMENT_IDS = 6_000_000
+SEGMENT_IDS = 3_000_000
 #: Texts encoded before their ids are looked at.
 BATCH_ROWS = 1024
 

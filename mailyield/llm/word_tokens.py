@@ -23,9 +23,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_WORDS = 800_000
+MAX_WORDS = 1_200_000
 #: Texts are encoded together until they hold this many characters.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 16_000_000
 #: White space next to white space, or other than a space or a line break; and the character that marks cuts.
 UNEVEN_SPACE = re.compile(r"\s\s|[^\S \n]|\0")
 #: Vocabularies over bytes write the bytes that have no visible sign in Latin-1 as the characters from 256 on.

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from mailyield import config
 from mailyield.functions.display import report_label
 from mailyield.functions.metrics import ctr_delivered, ecpm, metric_gap
-from mailyield.operators import changepoints, health, inventory, performance
+from mailyield.operators import changepoints, confidence, health, inventory, performance
 from mailyield.operators.lookups import primary_dataset_owners as _primary_dataset_owners
 from mailyield.operators.windows import latest_send_date
-from mailyield.plans import account_ids, audits, content_choice, display, forecast, known_history, loss_reports, report_sets, upcoming
+from mailyield.plans import account_ids, audits, content_choice, display, forecast, known_history, loss_reports, readiness, report_sets, upcoming
 from mailyield.plans.loss_reports import LONG_DAYS, LONG_MAX_COST, SHORT_DAYS, SHORT_MAX_COST
 from mailyield.sources import sinks
 from mailyield.sources import tables as t
@@ -173,6 +173,14 @@ def scheduled_drop_ecpm_forecast(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def schedule_readiness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every future drop; ready ones and the others are stored in tables of their own."""
+    checked = readiness.schedule_readiness(
+        t.drop_schedule(spark, data_dir), t.offer_catalog(spark, data_dir), t.data_sources(spark, data_dir), config.report_as_of(spark)
+    )
+    return readiness.store_checked_drops(spark, checked, f"{sinks.tables_root(spark)}/schedule_check")
+
+
 def drop_history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every drop with what was known that morning about its publisher and offer."""
     return known_history.drop_history_as_of(t.drop_results(spark, data_dir), t.offer_catalog(spark, data_dir))
@@ -276,6 +284,12 @@ def creative_segment_stats_14d(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.segment_stats(drops, anchor, SHORT_DAYS, ["offer_id", "creative_id"])
 
 
+def segment_gap_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an offer's DKIM warm-up drops earn less than its production drops, or the gap could be chance."""
+    drops, anchor = _anchored(spark, data_dir)
+    return confidence.segment_gap_confidence(drops, anchor, loss_reports.YEAR_DAYS)
+
+
 def offer_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     drops, anchor = _anchored(spark, data_dir)
     return performance.offer_year_stats(drops, anchor, loss_reports.YEAR_DAYS)

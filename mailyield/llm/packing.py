@@ -164,6 +164,7 @@ def pack_documents(
                     held, tokens = [], 0
         if held:
             yield plan(held)
+        encoder.shrink()
 
     return docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(pack, PIECES)
 

@@ -78,6 +78,12 @@ class WordStore:
                 group, size = [], 0
         yield from self._encode_group(group)
 
+    def shrink(self) -> None:
+        """Forget the words met last beyond half of a full store, for instance when other work follows in the same process."""
+        while len(self.known) > MAX_WORDS // 2:
+            self.known.popitem()
+        pa.default_memory_pool().release_unused()
+
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
         """Each distinct word of the group is looked up or learned once; Arrow does the splitting and joining."""
         whole = [text and not self.separable(text) for text in texts]
@@ -88,8 +94,7 @@ class WordStore:
         found = list(map(self.known.get, words))
         unknown = {word for word, ids in zip(words, found) if ids is None}
         if unknown and len(self.known) > MAX_WORDS:
-            for _ in range(MAX_WORDS // 2):
-                self.known.popitem()
+            self.shrink()
         new = self.learn(unknown) if unknown else {}
         data = [new[word] if ids is None else ids for word, ids in zip(words, found)]
         lengths = np.fromiter(map(len, data), np.int64, len(data)) // 4

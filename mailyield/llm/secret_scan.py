@@ -53,6 +53,8 @@ STEPS, MOST_STEPS = 100, 4000
 #: Half of all ordinary tokens have a p-value over 0.5, which is less surprise than this.
 EVEN_CHANCE = 31
 LONGEST_BAND = 14
+#: Texts are masked in blocks of this many characters.
+BLOCK = 4096
 
 SPAN = "struct<start:int,stop:int,kind:int,word:string>"
 
@@ -61,6 +63,24 @@ def _quoted(pattern: str) -> str:
     return "r'" + pattern.replace("'", r"\x27") + "'"
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` bound to ``value``, which is then computed once."""
+    return f"get(transform(array({value}), {name} -> {body}), 0)"
+
+
+def _running(values: str, combined: str) -> str:
+    """SQL for the running totals of an array of non-negative integers; ``combined`` merges x and y.
+
+    Each step doubles the number of elements that a total covers, so n elements
+    take n log n operations. Appending to an array one by one would take n squared.
+    """
+    return f"""
+        aggregate(transform(sequence(0, 30), k -> shiftleft(1, k)), {values},
+                  (totals, d) -> if(d < size(totals),
+                                    zip_with(totals, concat(array_repeat(0, d), slice(totals, 1, size(totals) - d)), (x, y) -> {combined}),
+                                    totals))"""
+
+
 def _matches(text: str, pattern: str, kind: int, valid: str = "true") -> str:
     """SQL for the spans of all leftmost non-overlapping matches, as an array of SPAN.
 
@@ -69,18 +89,28 @@ def _matches(text: str, pattern: str, kind: int, valid: str = "true") -> str:
     ``valid`` is a condition on ``word``; other matches are dropped.
     """
     quoted = _quoted(pattern)
-    return f"""
-        if(coalesce({text} rlike {quoted}, false),
-           filter(aggregate(
-               zip_with(regexp_extract_all({text}, {quoted}, 0), split({text}, {quoted}, -1),
-                        (word, gap) -> named_struct('word', word, 'gap', length(gap))),
-               named_struct('at', 0, 'found', cast(array() as array<{SPAN}>)),
-               (acc, hit) -> if(hit.word is null, acc, named_struct(
-                   'at', acc.at + hit.gap + length(hit.word),
-                   'found', concat(acc.found, array(named_struct(
-                       'start', acc.at + hit.gap, 'stop', acc.at + hit.gap + length(hit.word), 'kind', {kind}, 'word', hit.word))))),
-               acc -> acc.found), hit -> exists(array(hit.word), word -> {valid})),
-           cast(array() as array<{SPAN}>))"""
+    lengths = "zip_with(hits.words, slice(hits.gaps, 1, size(hits.words)), (word, gap) -> length(gap) + length(word))"
+    spans = f"""
+        filter(zip_with(hits.words, {_running(lengths, "x + y")},
+                        (word, stop) -> named_struct('start', stop - length(word), 'stop', stop, 'kind', {kind}, 'word', word)),
+               hit -> exists(array(hit.word), word -> {valid}))"""
+    found = f"named_struct('words', regexp_extract_all({text}, {quoted}, 0), 'gaps', split({text}, {quoted}, -1))"
+    return f"if(coalesce({text} rlike {quoted}, false), {_let('hits', found, spans)}, cast(array() as array<{SPAN}>))"
+
+
+def _apart(tokens: str, known: str) -> str:
+    """SQL for the spans of ``tokens`` that overlap none of ``known``.
+
+    In order of their starts, a token is apart if all known spans before it have
+    stopped and the next one starts after it.
+    """
+    most = 2**31 - 1
+    stops = "transform(spans, s -> if(s.kind < 3, s.stop, 0))"
+    starts = f"transform(reverse(spans), s -> if(s.kind < 3, {most} - s.start, 0))"
+    around = f"""named_struct('stopped', {_running(stops, "greatest(x, y)")}, 'next', reverse({_running(starts, "greatest(x, y)")}))"""
+    apart = f"s.kind = 3 and get(around.stopped, i) <= s.start and {most} - get(around.next, i) >= s.stop"
+    kept = _let("spans", f"array_sort(concat({known}, {tokens}))", _let("around", around, f"filter(spans, (s, i) -> {apart})"))
+    return f"if(size({known}) = 0 or size({tokens}) = 0, {tokens}, {kept})"
 
 
 def _known_shapes(text: str) -> str:
@@ -168,23 +198,34 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", rate: float = FALSE_DI
     spans = F.col("_known")
     if limits:
         limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
-        free = lambda t: ~F.exists("_known", lambda k: (k["start"] < t["stop"]) & (t["start"] < k["stop"]))
-        found = found.withColumn("_random", F.filter(_long_tokens(text), lambda t: free(t) & (_surprise(t["word"]) >= limit[_length_band(t["word"])])))
+        unexpected = lambda t: _surprise(t["word"]) >= limit[_length_band(t["word"])]
+        found = found.withColumn("_long", _long_tokens(text)).withColumn("_random", F.filter(F.expr(_apart("_long", "_known")), unexpected))
         spans = F.concat("_known", "_random")
     bare = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["stop"].alias("stop")))
-    return found.withColumn(into, F.array_sort(bare)).drop("_known", "_random")
+    return found.withColumn(into, F.array_sort(bare)).drop("_known", "_long", "_random")
+
+
+def _without_spans(text: str, spans: str, mask: str) -> str:
+    """SQL for ``text`` with each span replaced by ``mask``; overlapping spans share one.
+
+    The text between spans is taken from blocks of the text, because finding a
+    place in a string means walking to it from the start.
+    """
+    size = BLOCK
+    before = _running("concat(array(0), transform(spans, s -> s.stop))", "greatest(x, y)")
+    gaps = f"""
+        filter(zip_with({before}, concat(transform(spans, s -> s.start), array(length({text}))), (start, stop) -> named_struct('start', start, 'stop', stop)),
+               gap -> gap.start <= gap.stop)"""
+    piece = f"substring(get(blocks, b), greatest(gap.start - b * {size}, 0) + 1, gap.stop - greatest(gap.start, b * {size}))"
+    between = f"array_join(transform(sequence(gap.start div {size}, gap.stop div {size}), b -> coalesce({piece}, '')), '')"
+    blocks = f"regexp_extract_all({text}, '(?s).{{1,{size}}}', 0)"
+    joined = _let("blocks", blocks, f"array_join(transform({_let('spans', spans, gaps)}, gap -> {between}), '{mask}')")
+    return f"if(size({spans}) = 0, {text}, {joined})"
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", rate: float = FALSE_DISCOVERY_RATE, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in the text replaced by ``mask``; overlapping secrets share one mask."""
-    masked = F.expr(f"""
-        if(size(_found_secrets) = 0, `{text_col}`, aggregate(
-            _found_secrets,
-            named_struct('at', 0, 'parts', cast(array() as array<string>)),
-            (acc, s) -> named_struct(
-                'at', greatest(acc.at, s.stop),
-                'parts', if(s.start < acc.at, acc.parts, concat(acc.parts, array(substring(`{text_col}`, acc.at + 1, s.start - acc.at), '{mask}')))),
-            acc -> concat(array_join(acc.parts, ''), substring(`{text_col}`, acc.at + 1))))""")
+    masked = F.expr(_without_spans(f"`{text_col}`", "_found_secrets", mask))
     return scan_secrets(docs, text_col, rate, "_found_secrets").withColumn(text_col, masked).drop("_found_secrets")
 
 

@@ -19,7 +19,7 @@ from mailyield.functions.metrics import ctr_delivered, ecpm, metric_gap
 from mailyield.operators import changepoints, confidence, health, inventory, performance
 from mailyield.operators.lookups import primary_dataset_owners as _primary_dataset_owners
 from mailyield.operators.windows import latest_send_date
-from mailyield.plans import account_ids, audits, content_choice, display, forecast, known_history, loss_reports, readiness, report_sets, upcoming
+from mailyield.plans import account_ids, audits, content_choice, creative_ids, display, forecast, known_history, loss_reports, offer_picks, readiness, report_sets, upcoming
 from mailyield.plans.loss_reports import LONG_DAYS, LONG_MAX_COST, SHORT_DAYS, SHORT_MAX_COST
 from mailyield.sources import sinks
 from mailyield.sources import tables as t
@@ -173,6 +173,20 @@ def scheduled_drop_ecpm_forecast(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def publisher_offer_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five offers each publisher should send next, and a test of the forecast behind them."""
+    drops, anchor = _anchored(spark, data_dir)
+    catalog = t.offer_catalog(spark, data_dir)
+    return offer_picks.publisher_offer_picks(drops, catalog, loss_reports.offer_flags(drops, catalog, anchor), anchor)
+
+
+def creative_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creative ids typed into the schedule and the content catalogue, mapped to those in the results."""
+    return creative_ids.creative_id_crosswalk(
+        t.drop_results(spark, data_dir), t.drop_schedule(spark, data_dir), t.content_library(spark, data_dir)
+    )
+
+
 def schedule_readiness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every future drop; ready ones and the others are stored in tables of their own."""
     checked = readiness.schedule_readiness(

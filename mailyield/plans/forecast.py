@@ -50,6 +50,25 @@ def _drawn(level: str, name: str, above: Column) -> Column:
     return (own + above * PRIOR_DROPS) / (drops + PRIOR_DROPS)
 
 
+def offer_forecasts(rated: DataFrame, catalog: DataFrame) -> tuple[dict[str, Column], DataFrame]:
+    """Forecast for unknown offers, and one per offer seen in ``rated`` or in the catalog.
+
+    ``rated`` has one row per drop: offer_id, vertical, ecpm and early, which says
+    whether the drop may be used to predict the test drops.
+    """
+    overall = _medians(rated, "all").first()
+    base = {name: F.lit(float(overall[f"all_{name}"] or 0.0)) for name in SETS}
+    verticals = _medians(rated.where("vertical IS NOT NULL"), "vertical", "vertical")
+    listed = catalog.where("offer_id IS NOT NULL").groupBy("offer_id").agg(F.min(_vertical("vertical")).alias("vertical"))
+    offers = (
+        _medians(rated.where("offer_id IS NOT NULL"), "offer", "offer_id")
+        .join(listed, "offer_id", "full_outer")
+        .join(verticals, "vertical", "left")
+        .select("offer_id", *[_drawn("offer", name, _drawn("vertical", name, base[name])).alias(f"offer_{name}") for name in SETS])
+    )
+    return base, offers
+
+
 def scheduled_drop_ecpm_forecast(drops: DataFrame, catalog: DataFrame, schedule: DataFrame, anchor: dt.date, as_of: dt.datetime) -> DataFrame:
     """Predicted eCPM of every future scheduled drop, and of the drops of the last two weeks as a test.
 
@@ -68,16 +87,7 @@ def scheduled_drop_ecpm_forecast(drops: DataFrame, catalog: DataFrame, schedule:
         (F.col("send_date") < start).alias("early"),
     )
 
-    overall = _medians(rated, "all").first()
-    base = {name: F.lit(float(overall[f"all_{name}"] or 0.0)) for name in SETS}
-    verticals = _medians(rated.where("vertical IS NOT NULL"), "vertical", "vertical")
-    listed = catalog.where("offer_id IS NOT NULL").groupBy("offer_id").agg(F.min(_vertical("vertical")).alias("vertical"))
-    offers = (
-        _medians(rated.where("offer_id IS NOT NULL"), "offer", "offer_id")
-        .join(listed, "offer_id", "full_outer")
-        .join(verticals, "vertical", "left")
-        .select("offer_id", *[_drawn("offer", name, _drawn("vertical", name, base[name])).alias(f"offer_{name}") for name in SETS])
-    )
+    base, offers = offer_forecasts(rated, catalog)
     creatives = _medians(rated.where("creative IS NOT NULL"), "creative", "creative")
 
     no_text = F.lit(None).cast("string")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyield.llm.storage import read_documents
-from mailyield.llm.word_tokens import cached_encoder
+from mailyield.llm.word_tokens import IDLE_WORDS, cached_encoder
 
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 2
@@ -164,7 +164,8 @@ def pack_documents(
                     held, tokens = [], 0
         if held:
             yield plan(held)
-        encoder.shrink()
+        held.clear()
+        encoder.shrink(IDLE_WORDS)
 
     return docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(pack, PIECES)
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyield.llm.components import connected_components
+from mailyield.llm.memory import release_free_memory
 from mailyield.llm.storage import read_documents, stored
 
 SHINGLE_WORDS = 3
@@ -67,6 +68,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     @F.arrow_udf("bigint")
     def bits_of(texts: pa.Array) -> pa.Array:
         values = np.fromiter((simhash(text.as_py(), shingle_words) for text in texts), dtype=np.uint64, count=len(texts))
+        release_free_memory()
         return pa.array(values.view(np.int64))
 
     return docs.select(F.col(id_col).alias("doc_id"), bits_of(F.col(text_col)).alias("bits"))

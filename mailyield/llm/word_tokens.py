@@ -23,7 +23,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from mailyield.llm.memory import release_free_memory
+
 MAX_WORDS = 1_200_000
+#: A worker keeps this many words between tasks, when other work may need the memory.
+IDLE_WORDS = 300_000
 #: Texts are encoded together until they hold this many characters.
 GROUP_CHARS = 16_000_000
 #: White space next to white space, or other than a space or a line break; and the character that marks cuts.
@@ -78,11 +82,11 @@ class WordStore:
                 group, size = [], 0
         yield from self._encode_group(group)
 
-    def shrink(self) -> None:
-        """Forget the words met last beyond half of a full store, for instance when other work follows in the same process."""
-        while len(self.known) > MAX_WORDS // 2:
+    def shrink(self, words: int = MAX_WORDS // 2) -> None:
+        """Forget the words met last, down to the given number."""
+        while len(self.known) > words:
             self.known.popitem()
-        pa.default_memory_pool().release_unused()
+        release_free_memory()
 
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
         """Each distinct word of the group is looked up or learned once; Arrow does the splitting and joining."""

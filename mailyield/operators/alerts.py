@@ -21,6 +21,8 @@ from mailyield.operators.lookups import active_offers
 
 SUMS = ("revenue_c", "delivered", "cost_c", "drops")
 FLAGGED, CLEARED = "flagged", "cleared"
+#: Sums that one task turns into daily states: few enough to stay in memory, however many there are in all.
+TASK_SUMS = 250_000
 
 
 def reported_sums(drops: DataFrame) -> DataFrame:
@@ -33,13 +35,14 @@ def reported_sums(drops: DataFrame) -> DataFrame:
     )
 
 
-def _last_days(sums: DataFrame, days: int) -> DataFrame:
-    """For each send date, the report date on which it drops out of the window; NULL if it is still inside.
+def _last_days(sums: DataFrame, days: int) -> tuple[DataFrame, int]:
+    """For each send date, the report date on which it drops out of the window; NULL if it is still inside. And the number of sums.
 
     Only the newest send date of each report date comes to the driver: one small
     row per day of the calendar.
     """
-    dated = sums.where("reported_on IS NOT NULL").groupBy("reported_on").agg(F.min("send_date"), F.max("send_date")).orderBy("reported_on").collect()
+    by_report = sums.where("reported_on IS NOT NULL").groupBy("reported_on")
+    dated = by_report.agg(F.min("send_date"), F.max("send_date"), F.count(F.lit(1))).orderBy("reported_on").collect()
     reported, newest = [row[0] for row in dated], list(accumulate((row[2] for row in dated), max))
     first = min((row[1] for row in dated), default=dt.date.max)
     rows = []
@@ -47,7 +50,7 @@ def _last_days(sums: DataFrame, days: int) -> DataFrame:
         at = bisect_right(newest, first + dt.timedelta(days=days))
         rows.append((first, reported[at] if at < len(reported) else None))
         first += dt.timedelta(days=1)
-    return sums.sparkSession.createDataFrame(rows, "send_date date, leaves_on date")
+    return sums.sparkSession.createDataFrame(rows, "send_date date, leaves_on date"), sum(row[3] for row in dated)
 
 
 def offer_flag_events(
@@ -58,13 +61,15 @@ def offer_flag_events(
     ``sums`` may list a group in several rows. With ``after`` and ``through`` only
     the events of later dates, up to and including ``through``, are returned.
     """
-    present = sums.where("offer_id IS NOT NULL").join(_last_days(sums, days), "send_date").where("leaves_on IS NULL OR leaves_on > reported_on")
+    last_days, groups = _last_days(sums, days)
+    present = sums.where("offer_id IS NOT NULL").join(last_days, "send_date").where("leaves_on IS NULL OR leaves_on > reported_on")
     if after is not None:
         present = present.where(F.col("leaves_on").isNull() | (F.col("leaves_on") > F.lit(after)))
     only_cpm = active_offers(catalog).groupBy("offer_id").agg(F.bool_and(F.col("payout_type").eqNullSafe(F.lit("CPM"))).alias("cpm")).where("cpm")
     moves = F.array(F.struct(F.col("reported_on").alias("day"), F.lit(1).alias("sign")), F.struct(F.col("leaves_on").alias("day"), F.lit(-1).alias("sign")))
     changes = (
         present.join(only_cpm, "offer_id", "left_anti")
+        .repartition(groups // TASK_SUMS + 1, "offer_id")
         .withColumn("move", F.explode(moves))
         .where("move.day IS NOT NULL")
         .groupBy("offer_id", F.col("move.day").alias("alert_date"))

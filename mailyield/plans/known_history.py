@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailyield.functions.metrics import cents_to_money, ecpm, to_cents
-from mailyield.operators.alerts import FLAGGED, offer_flag_events, reported_sums
+from mailyield.operators.alerts import FLAGGED, TASK_SUMS, offer_flag_events, reported_sums
 from mailyield.plans.loss_reports import MAX_ECPM, SHORT_DAYS, SHORT_MAX_COST
 
 HISTORY_DAYS = 30
@@ -38,7 +38,8 @@ def _known_sums(drops: DataFrame, days: int) -> DataFrame:
         F.struct(F.col("send_date").alias("day"), F.lit(0).alias("sign"), F.lit(True).alias("asked")),
     )
     by_day = (
-        daily.select(*PAIR, *sums, (first < after).alias("seen"), F.explode(moves).alias("move"))
+        daily.repartition(drops.count() // TASK_SUMS + 1, *PAIR)
+        .select(*PAIR, *sums, (first < after).alias("seen"), F.explode(moves).alias("move"))
         .where("seen OR move.asked")
         .groupBy(*PAIR, F.col("move.day").alias("send_date"))
         .agg(*[F.sum(F.col(name) * F.col("move.sign")).alias(name) for name in sums], F.bool_or("move.asked").alias("asked"))

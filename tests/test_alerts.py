@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailyield import jobs
+from mailyield.operators import alerts as offer_alerts
 from mailyield.operators.alerts import offer_flag_events, reported_sums
+from mailyield.plans import known_history
 from mailyield.plans.loss_reports import MAX_ECPM, SHORT_DAYS, SHORT_MAX_COST
 from mailyield.sources import tables
 from mailyield.streaming import alerts, ingest
@@ -112,3 +114,12 @@ def test_known_history_against_all_pairs_of_drops(spark, folder):
     got = jobs.drop_history_as_of(spark, folder).collect()
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, expected))
     assert any(row.known_drops for row in got) and any(row.offer_flagged for row in got)
+
+
+def test_daily_states_are_shared_by_more_tasks_as_drops_grow(spark, folder, monkeypatch):
+    drops, catalog = tables.drop_results(spark, folder), tables.offer_catalog(spark, folder)
+    for module in (offer_alerts, known_history):
+        monkeypatch.setattr(module, "TASK_SUMS", 10)
+    events = offer_flag_events(reported_sums(drops), catalog, SHORT_DAYS, SHORT_MAX_COST, MAX_ECPM)
+    for states in (known_history._known_sums(drops, 30), events):
+        assert states.select(F.spark_partition_id()).distinct().count() > 1

@@ -158,3 +158,27 @@ def test_csv_files_keep_their_own_column_order_and_headers(spark, tmp_path):
 def test_nan_money_reads_as_missing(spark, tmp_path):
     builders.drops(spark, dict(revenue=float("nan")), dict(revenue=2.0)).write.parquet(str(tmp_path / "drop_results.parquet"))
     assert sorted(r["revenue"] or 0 for r in tables.drop_results(spark, str(tmp_path)).collect()) == [0, 2.0]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_many_tasks_share_a_large_csv_file(spark, tmp_path, end):
+    # A made-up export; quoted cells hold commas and quotes, but no line breaks.
+    lines = [",".join(exports.OFFER_EXPORT_HEADERS.values()), *[f'{i}.0,"Own, ""{i}""",,"",5" pipes,A,No,Live ' for i in range(2000)]]
+    (tmp_path / "offers.csv").write_bytes((end.join(lines) + end).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        got = exports.scan_offer_export(spark, str(tmp_path))
+        assert got.select(F.spark_partition_id()).distinct().count() > 1
+        expected = [(i, f'Own, "{i}"', None, "", '5" pipes', "A", "No", "Live ") for i in range(2000)]
+        assert sorted(map(tuple, got.collect())) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_cells_with_line_breaks_stay_whole(spark, tmp_path):
+    # Made-up exports: a line break in a quoted cell, and a carriage return in another file's cell.
+    head = ",".join(exports.OFFER_EXPORT_HEADERS.values())
+    (tmp_path / "a.csv").write_bytes(f'{head}\n1.0,"two\nlines, ""really""",R,CPA,V,A,No,Live\n2.0,b,R,CPA,V,A,No,Live\n'.encode())
+    (tmp_path / "b.csv").write_bytes(f'{head}\n3.0,"c\rd",R,CPA,V,A,No,Live\n'.encode())
+    got = exports.scan_offer_export(spark, str(tmp_path)).orderBy("offer_id").collect()
+    assert [(row["offer_id"], row["offer_name"]) for row in got] == [(1, 'two\nlines, "really"'), (2, "b"), (3, "c\rd")]

@@ -29,7 +29,7 @@ MAX_WORDS = 1_200_000
 #: A worker keeps this many words between tasks, when other work may need the memory.
 IDLE_WORDS = 300_000
 #: Texts are encoded together until they hold this many characters.
-GROUP_CHARS = 16_000_000
+GROUP_CHARS = 6_000_000
 #: White space next to white space, or other than a space or a line break; and the character that marks cuts.
 UNEVEN_SPACE = re.compile(r"\s\s|[^\S \n]|\0")
 #: Vocabularies over bytes write the bytes that have no visible sign in Latin-1 as the characters from 256 on.

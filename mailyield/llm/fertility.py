@@ -57,9 +57,7 @@ class VocabularyGauge(PieceEncoder):
 
     def learn(self, words: set[str]) -> dict[str, bytes]:
         new = list(words)
-        learned = {word: array("I", ids).tobytes() for word, ids in zip(new, self.reference.encode(new, num_threads=1))}
-        self.known.update(learned)
-        return learned
+        return {word: array("I", ids).tobytes() for word, ids in zip(new, self.reference.encode(new, num_threads=1))}
 
 
 @lru_cache(maxsize=2)

@@ -174,7 +174,6 @@ class PieceEncoder(WordStore):
                 self.differing.discard(text)
                 self.changed.discard(text)
                 learned.update(zip(line, (word_ids.tobytes() for word_ids in self._encode(line))))
-        self.known.update(learned)
         return learned
 
     def fails(self, text: str, failed: set[str]) -> bool:

@@ -47,13 +47,20 @@ def no_collection() -> Iterator[None]:
         gc.enable()
 
 
+def _id_lists(data: list[bytes]) -> pa.LargeListArray:
+    ends = np.cumsum([0, *map(len, data)]) // 4
+    return pa.LargeListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(data), dtype="<u4")))
+
+
 class WordStore:
     """Ids of the words met so far; subclasses say how new words and whole texts are encoded."""
 
     between = " "
 
     def __init__(self) -> None:
-        self.known: dict[str, bytes] = {"": b""}
+        # Two Arrow arrays: as Python objects, the same words and ids take several times the memory.
+        self.words = pa.array([""], pa.large_string())
+        self.ids = _id_lists([b""])
 
     def separable(self, text: str) -> bool:
         """Whether the text's ids are those of its words between spaces."""
@@ -67,7 +74,7 @@ class WordStore:
         raise NotImplementedError
 
     def learn(self, words: set[str]) -> dict[str, bytes]:
-        """Store and return the ids of new words."""
+        """Ids of words that are not in the store."""
         raise NotImplementedError
 
     def encode_texts(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -84,30 +91,42 @@ class WordStore:
 
     def shrink(self, words: int = MAX_WORDS // 2) -> None:
         """Forget the words met last, down to the given number."""
-        while len(self.known) > words:
-            self.known.popitem()
+        if len(self.words) > words:
+            # A slice would hold on to the memory of the whole array.
+            first = pa.array(np.arange(words))
+            self.words, self.ids = self.words.take(first), self.ids.take(first)
         release_free_memory()
 
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
         """Each distinct word of the group is looked up or learned once; Arrow does the splitting and joining."""
         whole = [text and not self.separable(text) for text in texts]
-        spread = pa.array(["" if apart else self.spread(text) for text, apart in zip(texts, whole)], pa.large_string())
-        split = pc.split_pattern(spread, self.between)
-        coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        found = list(map(self.known.get, words))
-        unknown = {word for word, ids in zip(words, found) if ids is None}
-        if unknown and len(self.known) > MAX_WORDS:
+        split = pc.split_pattern(pa.array(["" if apart else self.spread(text) for text, apart in zip(texts, whole)], pa.large_string()), self.between)
+        coded, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        del split
+        if len(self.words) > MAX_WORDS:
             self.shrink()
-        new = self.learn(unknown) if unknown else {}
-        data = [new[word] if ids is None else ids for word, ids in zip(words, found)]
-        lengths = np.fromiter(map(len, data), np.int64, len(data)) // 4
-        ids = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), pa.array(np.frombuffer(b"".join(data), dtype="<u4")))
+        ids = self._ids_of(coded.dictionary)
         stream = ids.take(coded.indices).flatten().to_numpy()
-        ends = np.concatenate([[0], np.cumsum(lengths[coded.indices.to_numpy()])])[split.offsets.to_numpy()].tolist()
+        ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy()[coded.indices.to_numpy()])])[bounds].tolist()
+        del coded, ids
+        # What comes between two groups needs the memory more than the next group does.
+        release_free_memory()
         for text, apart, start, end in zip(texts, whole, ends, ends[1:]):
             yield self.encode_whole(text) if apart else stream[start:end].tobytes()
 
+    def _ids_of(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """Ids of distinct words; new ones are learned and stored."""
+        places = pc.index_in(words, value_set=self.words)
+        unknown = words.filter(places.is_null())
+        if len(unknown):
+            new = unknown.to_pylist()
+            learned = self.learn(set(new))
+            at = places.to_numpy(zero_copy_only=False)
+            places = pa.array(np.where(np.isnan(at), len(self.words) - 1 + np.cumsum(np.isnan(at)), at).astype(np.int64))
+            self.words = pa.concat_arrays([self.words, unknown])
+            self.ids = pa.concat_arrays([self.ids, _id_lists([learned[word] for word in new])])
+        return self.ids.take(places)
+
 
 class BytePairEncoder(WordStore):
     """Base of encoders for vocabularies over bytes; ids are little-endian 32-bit numbers, equal to those of each whole text."""
@@ -134,7 +153,8 @@ class BytePairEncoder(WordStore):
         """Words of letters go straight to the vocabulary's merges; marks after them are words of their own."""
         stems = {word: word.rstrip(string.punctuation) for word in words}
         plain = {word: stem for word, stem in stems.items() if self.is_plain(stem)}
-        new = [stem for stem in set(plain.values()) if stem not in self.known]
+        learned = {"": b""}
+        new = [stem for stem in set(plain.values()) if stem]
         if new:
             tokenize = self.tokenizer.model.tokenize
             signs = codecs.charmap_decode("\n".join(new).encode(), "strict", BYTE_SIGNS)[0].split("\n")
@@ -142,13 +162,13 @@ class BytePairEncoder(WordStore):
                 found = [[token.id for token in tokenize(word)] for word in signs]
             data = np.fromiter(chain.from_iterable(found), dtype="<u4").tobytes()
             ends = [4 * end for end in accumulate(map(len, found))]
-            self.known.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends))))
+            learned.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends))))
         marked = [(word, stem, word[len(stem) :]) for word, stem in plain.items() if word != stem]
         marks = {mark: self.encode_whole(mark) for mark in {mark for _, _, mark in marked}}
-        self.known.update({word: self.known[stem] + marks[mark] for word, stem, mark in marked})
+        learned.update({word: learned[stem] + marks[mark] for word, stem, mark in marked})
         rest = [word for word in words if word not in plain]
-        self.known.update(zip(rest, self._encode(rest)))
-        return {word: self.known[word] for word in words}
+        learned.update(zip(rest, self._encode(rest)))
+        return learned
 
 
 class WordEncoder(BytePairEncoder):

@@ -18,6 +18,8 @@ import numpy as np
 #: Ids of a block: enough to learn from, few enough to have many blocks side by side.
 BLOCK_IDS = 8192
 MAX_ID = 65535
+#: Blocks whose predictions are searched together.
+SEARCHED_BLOCKS = 32
 
 SLOTS = 1024
 SHARE_BITS = 12
@@ -82,17 +84,26 @@ def _slots(previous: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.nda
     return previous & (SLOTS - 1), (previous * 29 + before * 641) & (SLOTS - 1)
 
 
-def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """Code each row of ``ids`` (blocks by ids, 0 to 65,535) on its own."""
-    blocks, length = ids.shape
+def _first_symbols(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first symbol of every id, and the context it is coded in."""
     ids = ids.astype(np.int32)
     padded = np.pad(ids, ((0, 0), (2, 0)))
     slots_1, slots_2 = _slots(padded[:, 1:-1], padded[:, :-2])
     order_1, order_2 = _last_followers(ids, slots_1), _last_followers(ids, slots_2)
     symbols = np.where(ids == order_2, HIT_2, np.where(ids == order_1, HIT_1, ids >> 8))
+    return symbols, (order_1 == order_2) + 2 * np.pad(symbols >= HIT_2, ((0, 0), (1, 0)))[:, :-1]
+
+
+def encode_blocks(ids: np.ndarray) -> list[bytes]:
+    """Code each row of ``ids`` (blocks by ids, 0 to 65,535) on its own."""
+    blocks, length = ids.shape
+    columns = np.ascontiguousarray(ids.T, dtype=np.uint16)
+    symbols, contexts = np.empty((length, blocks), dtype=np.uint16), np.empty((length, blocks), dtype=np.uint8)
+    # The search for predictions takes many times the memory of its blocks, so it goes over a few of them at a time.
+    for begin in range(0, blocks, SEARCHED_BLOCKS):
+        some = slice(begin, begin + SEARCHED_BLOCKS)
+        symbols.T[some], contexts.T[some] = _first_symbols(ids[some])
     hits = symbols >= HIT_2
-    contexts = (order_1 == order_2) + 2 * np.pad(hits, ((0, 0), (1, 0)))[:, :-1]
-    columns, symbols, hits, contexts = (np.ascontiguousarray(x.T) for x in (ids, symbols, hits, contexts))
 
     first, second = _Table(blocks, 4, FIRST_SYMBOLS), _Table(blocks, GROUPS, 256)
     low, width = np.zeros(blocks, dtype=np.int64), np.full(blocks, 1 << 48, dtype=np.int64)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -28,6 +29,17 @@ def test_repetition_takes_little_room():
     assert sum(map(len, encode_blocks(np.tile(phrase, (4, 100)).astype(np.uint16)))) < 4 * 5000 * 2 / 5
 
 
+def test_coding_takes_little_memory():
+    ids = np.random.default_rng(5).integers(0, 50_000, (200, 8192)).astype(np.uint16)
+    tracemalloc.start()
+    try:
+        encode_blocks(ids)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 60 * ids.size
+
+
 @pytest.fixture
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

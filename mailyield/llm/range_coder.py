@@ -1,197 +1,187 @@
 """Arithmetic coding of token ids in blocks that are coded side by side.
 
-Each block starts afresh and can be decoded alone. An id is predicted from the one
-before it (order 1), from the two before it (order 2) and from how often ids
-occurred (order 0). One symbol says which prediction holds or, if neither does, the
-id's upper byte; a second symbol then gives the lower byte. Frequencies of symbols
-are those of their context mixed with those of all contexts. They are renewed from
-time to time, so that between two renewals most of the work is done on whole arrays
-and the rest on one id of every block at a time.
+Each block can be decoded alone. An id is predicted from the one before it (order 1)
+and from the two before it (order 2). One symbol says which prediction holds or, if
+neither does, which id it is. How often each symbol occurs in the block (order 0) is
+written before the code and decides how many bits the symbol takes. A block's symbols
+and frequencies are worked out on whole arrays; the steps that depend on each other
+are taken for one id of every block at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
 
 import numpy as np
 
-#: Ids of a block: enough to learn from, few enough to have many blocks side by side.
+#: The most ids of a block: enough for its frequencies to pay, few enough to have many blocks side by side.
 BLOCK_IDS = 8192
 MAX_ID = 65535
-#: Blocks whose predictions are searched together.
-SEARCHED_BLOCKS = 32
-
-SLOTS = 1024
-SHARE_BITS = 12
-#: First symbols: an upper byte, or the prediction of order 2 or 1.
-HIT_2, HIT_1, FIRST_SYMBOLS = 256, 257, 258
-GROUPS = 4
-LOW_MASK = (1 << 32) - 1
-
-
-def _periods(length: int) -> Iterator[tuple[int, int]]:
-    """Stretches of a block over which the frequencies stay: short at first, then 2,048 ids."""
-    start, end = 0, 64
-    while start < length:
-        yield start, min(end, length)
-        start, end = end, end + min(end, 2048)
-
-
-class _Table:
-    """Adaptive frequencies of several contexts in every block, as shares of 4,096."""
-
-    def __init__(self, blocks: int, contexts: int, symbols: int, decodes: bool = False) -> None:
-        self.counts = np.ones((blocks, contexts, symbols), dtype=np.int64)
-        self.every = np.tile(np.arange(symbols, dtype=np.uint16), blocks * contexts) if decodes else None
-        self.rows = np.arange(blocks) * contexts
-        self.symbols = symbols
-        self._renew()
-
-    def learn(self, places: np.ndarray) -> None:
-        """Count what a period held, and renew the frequencies; ``places`` are those of :meth:`place`."""
-        self.counts += 8 * np.bincount(places, minlength=self.counts.size).reshape(self.counts.shape)
-        self._renew()
-
-    def _renew(self) -> None:
-        mixed = 3 * self.counts + self.counts.sum(axis=1, keepdims=True)
-        ends = np.cumsum(mixed, axis=2)
-        ends = ends * ((1 << SHARE_BITS) - self.symbols) // ends[:, :, -1:] + np.arange(1, self.symbols + 1)
-        shares = np.diff(ends, axis=2, prepend=0)
-        self.intervals = ((ends - shares) << 16 | shares).astype(np.int32).reshape(-1)
-        if self.every is not None:
-            self.lookup = np.repeat(self.every, shares.reshape(-1))
-
-    def place(self, context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        return (self.rows + context) * self.symbols + symbol
-
-    def find(self, context: np.ndarray, share: np.ndarray) -> np.ndarray:
-        """The symbol whose interval holds ``share``."""
-        return self.lookup[((self.rows + context) << SHARE_BITS) + share]
-
-
-def _last_followers(ids: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """For each place of each block, the id at the last earlier place with the same slot, or -1."""
-    order = np.argsort(slots.astype(np.uint16), axis=1, kind="stable")
-    sorted_slots, sorted_ids = np.take_along_axis(slots, order, 1), np.take_along_axis(ids, order, 1)
-    same = sorted_slots[:, 1:] == sorted_slots[:, :-1]
-    found = np.full(ids.shape, -1, dtype=ids.dtype)
-    np.put_along_axis(found, order[:, 1:], np.where(same, sorted_ids[:, :-1], -1), 1)
+
+#: Where the followers of two ids are kept.
+SLOTS = 2048
+#: Symbols: the prediction of order 2 or 1, then the ids that occur in the block, ascending.
+HIT_2, HIT_1, FIRST_ID = 0, 1, 2
+#: Frequencies are shares of 16,384, more than a block has symbols.
+SHARE_BITS = 14
+WORD_BITS = 24
+WORD_MASK = (1 << WORD_BITS) - 1
+#: An interval narrower than the first width is widened by a word, so none is wider than the second.
+#: Numbers up to there are exact as floating-point numbers, which divide faster.
+NARROW, WIDEST = 1 << 28, 1 << 52
+
+
+def _last_followers(symbols: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """For each place, the symbol at the last earlier place with the same slot, or -1."""
+    order = np.argsort(slots, kind="stable")
+    sorted_slots = slots[order]
+    same = np.flatnonzero(sorted_slots[1:] == sorted_slots[:-1])
+    found = np.full(len(symbols), -1, dtype=np.int32)
+    found[order[same + 1]] = symbols[order[same]]
     return found
 
 
-def _slots(previous: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the followers of one and of two ids are kept."""
-    return previous & (SLOTS - 1), (previous * 29 + before * 641) & (SLOTS - 1)
+def _symbols(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of a block, and the symbol of every id."""
+    occurs = np.zeros(MAX_ID + 1, dtype=bool)
+    occurs[ids] = True
+    distinct = np.flatnonzero(occurs)
+    symbol_of = np.empty(distinct[-1] + 1, dtype=np.uint16)
+    symbol_of[distinct] = np.arange(FIRST_ID, FIRST_ID + len(distinct))
+    plain = symbol_of[ids]
+    symbols = plain.copy()
+    symbols[1:][plain[1:] == _last_followers(plain[1:], plain[:-1])] = HIT_1
+    symbols[2:][plain[2:] == _last_followers(plain[2:], (plain[1:-1] * 29 + plain[:-2]) & (SLOTS - 1))] = HIT_2
+    return distinct, symbols
+
+
+def _ends(counts: np.ndarray) -> np.ndarray:
+    """Where each symbol's share ends; none is empty."""
+    totals = np.cumsum(counts)
+    return totals * ((1 << SHARE_BITS) - len(counts)) // totals[-1] + np.arange(1, len(counts) + 1)
+
+
+def _pack_counts(distinct: np.ndarray, counts: np.ndarray) -> bytes:
+    numbers = np.concatenate([counts, np.diff(distinct, prepend=0)]).astype("<u2")
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 2).T.tobytes(), 1)
 
 
-def _first_symbols(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first symbol of every id, and the context it is coded in."""
-    ids = ids.astype(np.int32)
-    padded = np.pad(ids, ((0, 0), (2, 0)))
-    slots_1, slots_2 = _slots(padded[:, 1:-1], padded[:, :-2])
-    order_1, order_2 = _last_followers(ids, slots_1), _last_followers(ids, slots_2)
-    symbols = np.where(ids == order_2, HIT_2, np.where(ids == order_1, HIT_1, ids >> 8))
-    return symbols, (order_1 == order_2) + 2 * np.pad(symbols >= HIT_2, ((0, 0), (1, 0)))[:, :-1]
+def _unpack_counts(data: bytes) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """The distinct ids, the counts of all symbols, and the code that follows them."""
+    unpacker = zlib.decompressobj()
+    numbers = np.frombuffer(unpacker.decompress(data), dtype=np.uint8).reshape(2, -1).T.copy().view("<u2").reshape(-1).astype(np.int64)
+    if not unpacker.eof:
+        raise zlib.error("the block ends within its frequencies")
+    symbols = len(numbers) // 2 + 1
+    return np.cumsum(numbers[symbols:]), numbers[:symbols], unpacker.unused_data
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """Code each row of ``ids`` (blocks by ids, 0 to 65,535) on its own."""
+    """Code each row of ``ids`` (blocks by at most 8,192 ids, 0 to 65,535) on its own."""
     blocks, length = ids.shape
-    columns = np.ascontiguousarray(ids.T, dtype=np.uint16)
-    symbols, contexts = np.empty((length, blocks), dtype=np.uint16), np.empty((length, blocks), dtype=np.uint8)
-    # The search for predictions takes many times the memory of its blocks, so it goes over a few of them at a time.
-    for begin in range(0, blocks, SEARCHED_BLOCKS):
-        some = slice(begin, begin + SEARCHED_BLOCKS)
-        symbols.T[some], contexts.T[some] = _first_symbols(ids[some])
-    hits = symbols >= HIT_2
-
-    first, second = _Table(blocks, 4, FIRST_SYMBOLS), _Table(blocks, GROUPS, 256)
-    low, width = np.zeros(blocks, dtype=np.int64), np.full(blocks, 1 << 48, dtype=np.int64)
-    # A word holds 16 bits and above them a carry for the word before it.
-    words, at = np.zeros((2 * length + 3) * blocks, dtype=np.int32), np.arange(blocks)
-    for start, end in _periods(length):
-        period = slice(start, end)
-        places = first.place(contexts[period], symbols[period])
-        lower_places = second.place((columns[period] >> 8) & (GROUPS - 1), columns[period] & 255)
-        steps = np.empty((2 * (end - start), blocks), dtype=np.int64)
-        steps[::2] = first.intervals[places]
-        # After a hit the second symbol is certain: an interval of everything.
-        steps[1::2] = np.where(hits[period], 1 << SHARE_BITS, second.intervals[lower_places])
-        for begin, share in zip(steps >> 16, steps & 0xFFFF):
-            unit = width >> SHARE_BITS
-            low += unit * begin
-            width = unit * share
-            words[at] = low >> 32
-            full = width <= LOW_MASK
-            shift = full * 16
-            low = np.where(full, low & LOW_MASK, low) << shift
-            width <<= shift
-            at += full * blocks
-        first.learn(places.reshape(-1))
-        second.learn(lower_places[~hits[period]])
-
-    for part in (low >> 32, (low >> 16) & 0xFFFF, low & 0xFFFF):
-        words[at] = part
-        at += blocks
-    table = words.reshape(-1, blocks)
-    coded = []
-    for block, end in enumerate((at // blocks).tolist()):
-        mine = table[:end, block].copy()
-        while (over := mine >> 16).any():
-            mine &= 0xFFFF
-            mine[:-1] += over[1:]
-        coded.append(mine.astype("<u2").tobytes())
-    return coded
+    begins, shares = np.empty((blocks, length), dtype=np.uint16), np.empty((blocks, length), dtype=np.uint16)
+    heads = []
+    for block, own in enumerate(ids):
+        distinct, symbols = _symbols(own)
+        counts = np.bincount(symbols, minlength=FIRST_ID + len(distinct))
+        heads.append(_pack_counts(distinct, counts))
+        ends = _ends(counts)
+        begins[block, :] = np.append(0, ends)[symbols]
+        shares[block, :] = np.diff(ends, prepend=0)[symbols]
+
+    # Only the width of the interval depends on the ids before; where it begins is added up afterwards.
+    width = np.full(blocks, WIDEST)
+    units, full = np.empty((length, blocks), dtype=np.int64), np.empty((length, blocks), dtype=bool)
+    for unit, share, is_full in zip(units, np.ascontiguousarray(shares.T), full):
+        np.right_shift(width, SHARE_BITS, out=unit)
+        np.multiply(unit, share, out=width)
+        np.less(width, NARROW, out=is_full)
+        width <<= is_full * WORD_BITS
+    return [head + _code(unit * begin, is_full) for head, unit, begin, is_full in zip(heads, units.T, begins, full.T)]
+
+
+def _code(moves: np.ndarray, full: np.ndarray) -> bytes:
+    """The words of a block: how far its ids move the interval's begin, added up at the word being filled."""
+    sums = np.add.reduceat(moves, np.append(0, np.flatnonzero(full[:-1]) + 1))
+    # A sum reaches over three words.
+    words = np.zeros(len(sums) + 2, dtype=np.int64)
+    words[:-2] = sums >> 2 * WORD_BITS
+    words[1:-1] += (sums >> WORD_BITS) & WORD_MASK
+    words[2:] += sums & WORD_MASK
+    over = np.flatnonzero(words > WORD_MASK)
+    while len(over):
+        carried = words[over] >> WORD_BITS
+        words[over] &= WORD_MASK
+        words[over - 1] += carried
+        over = over[words[over - 1] > WORD_MASK] - 1
+    return words.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
 
 
 def decode_blocks(coded: list[bytes], length: int) -> np.ndarray:
     """The ``length`` ids of every block (blocks by ids)."""
     blocks = len(coded)
-    table = np.zeros((max(map(len, coded)) // 2 + 2, blocks), dtype=np.uint16)
-    for block, data in enumerate(coded):
-        table[: len(data) // 2, block] = np.frombuffer(data, dtype="<u2")
-    head = table[:3].astype(np.int64)
-    words, at = table.reshape(-1), np.arange(blocks) + 3 * blocks
-    code, width = (head[0] << 32) + (head[1] << 16) + head[2], np.full(blocks, 1 << 48, dtype=np.int64)
-    first, second = _Table(blocks, 4, FIRST_SYMBOLS, decodes=True), _Table(blocks, GROUPS, 256, decodes=True)
-    after_1, after_2 = np.full((2, blocks * SLOTS), -1, dtype=np.int64)
-    base = np.arange(blocks) * SLOTS
-    previous = before = hit = np.zeros(blocks, dtype=np.int64)
-    columns = np.empty((length, blocks), dtype=np.uint16)
-
-    def narrow(interval: np.ndarray, unit: np.ndarray) -> None:
-        nonlocal code, width, at
-        code = code - unit * (interval >> 16)
-        width = unit * (interval & 0xFFFF)
-        full = width <= LOW_MASK
-        shift = full * 16
-        code = (code << shift) + words[at] * full
-        width <<= shift
-        at += full * blocks
-
-    for start, end in _periods(length):
-        places, lower_places = np.empty((2, end - start, blocks), dtype=np.int64)
-        missed = np.empty((end - start, blocks), dtype=bool)
-        for step in range(end - start):
-            slot_1, slot_2 = _slots(previous, before)
-            slot_1, slot_2 = slot_1 + base, slot_2 + base
-            order_1, order_2 = after_1[slot_1], after_2[slot_2]
-            context = (order_1 == order_2) + 2 * hit
-            unit = width >> SHARE_BITS
-            symbol = first.find(context, code // unit).astype(np.int64)
-            places[step] = place = first.place(context, symbol)
-            narrow(first.intervals[place], unit)
-
-            miss = symbol < HIT_2
-            unit = width >> SHARE_BITS
-            group = symbol & (GROUPS - 1)
-            lower = second.find(group, code // unit * miss)
-            lower_places[step] = place = second.place(group, lower)
-            narrow(np.where(miss, second.intervals[place], 1 << SHARE_BITS), unit)
-
-            before, previous = previous, np.where(miss, (symbol << 8) + lower, np.where(symbol == HIT_2, order_2, order_1))
-            after_1[slot_1] = after_2[slot_2] = columns[start + step] = previous
-            missed[step], hit = miss, ~miss
-        first.learn(places.reshape(-1))
-        second.learn(lower_places[missed])
-    return np.ascontiguousarray(columns.T)
+    heads = [_unpack_counts(data) for data in coded]
+    # Symbols of all blocks are numbered through.
+    firsts = np.cumsum([0, *(len(counts) for _, counts, _ in heads)])
+    begins, shares = np.empty((2, firsts[-1]))
+    id_of = np.zeros(firsts[-1], dtype=np.uint16)
+    lookup = np.empty((blocks, 1 << SHARE_BITS), dtype=np.uint16)
+    words = np.zeros((blocks, max(len(code) for _, _, code in heads) // 3 + 2))
+    for block, (distinct, counts, code) in enumerate(heads):
+        own = slice(firsts[block], firsts[block + 1])
+        ends = _ends(counts)
+        shares[own] = np.diff(ends, prepend=0)
+        begins[own] = ends - shares[own]
+        id_of[own][FIRST_ID:] = distinct
+        lookup[block] = np.repeat(np.arange(len(counts), dtype=np.uint16), np.diff(ends, prepend=0))
+        low, middle, high = np.frombuffer(code, dtype=np.uint8).reshape(-1, 3).T.astype(np.int32)
+        words[block, : len(low)] = low | middle << 8 | high << 16
+    symbols = _decode_symbols(lookup.reshape(-1), firsts[:-1], begins, shares, words, length)
+    del lookup, words
+    _follow_predictions(symbols, firsts[:-1])
+    return np.ascontiguousarray(id_of[symbols].T)
+
+
+def _decode_symbols(lookup: np.ndarray, firsts: np.ndarray, begins: np.ndarray, shares: np.ndarray, words: np.ndarray, length: int) -> np.ndarray:
+    """The symbols of every block (ids by blocks)."""
+    blocks, most = words.shape
+    code, width = (words[:, 0] * (1 << WORD_BITS) + words[:, 1]) * (1 << WORD_BITS) + words[:, 2], np.full(blocks, float(WIDEST))
+    base, at, words = np.arange(blocks) << SHARE_BITS, np.arange(blocks) * most + 3.0, words.reshape(-1)
+    symbols = np.empty((length, blocks), dtype=np.int64)
+    unit, quotient, full, scale = np.empty((4, blocks))
+    for symbol in symbols:
+        np.multiply(width, 1 / (1 << SHARE_BITS), out=unit)
+        np.floor(unit, out=unit)
+        np.divide(code, unit, out=quotient)
+        place = quotient.astype(np.int64)
+        place += base
+        np.add(lookup.take(place, mode="clip"), firsts, out=symbol)
+        code -= unit * begins.take(symbol)
+        np.multiply(unit, shares.take(symbol), out=width)
+        # Without branches: 1 where a word is due, else 0.
+        np.less(width, NARROW, out=full)
+        np.multiply(full, WORD_MASK, out=scale)
+        scale += 1
+        width *= scale
+        code *= scale
+        code += full * words.take(at.astype(np.int64), mode="clip")
+        at += full
+    return symbols
+
+
+def _follow_predictions(symbols: np.ndarray, firsts: np.ndarray) -> None:
+    """Put the predicted ids' symbols in place of hits; ``firsts`` are the first symbols of the blocks."""
+    hits_2, hits_1 = symbols == firsts + HIT_2, symbols == firsts + HIT_1
+    base = np.arange(len(firsts)) * SLOTS
+    after_1, after_2 = np.zeros(symbols.max() + 1, dtype=np.int64), np.zeros(len(firsts) * SLOTS, dtype=np.int64)
+    # The first two ids have nothing to be predicted from.
+    before, previous = symbols[0], symbols[min(1, len(symbols) - 1)]
+    after_1[before] = previous
+    for symbol, hit_2, hit_1 in zip(symbols[2:], hits_2[2:], hits_1[2:]):
+        slot = previous * 29
+        slot += before
+        slot &= SLOTS - 1
+        slot += base
+        symbol[:] = np.where(hit_2, after_2[slot], np.where(hit_1, after_1[previous], symbol))
+        after_1[previous] = after_2[slot] = symbol
+        before, previous = previous, symbol

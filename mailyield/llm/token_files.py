@@ -1,7 +1,7 @@
 """Token files: a corpus as entropy-coded token ids, in the order of its documents.
 
 Each row of a file is a segment: whole documents, their lengths, and their ids in
-blocks. A block is range-coded on its own and carries a checksum, so a damaged one
+blocks. A block is arithmetically coded on its own and carries a checksum, so a damaged one
 is found and the others can still be read. Files are written and committed by Spark
 like any table; a lost executor costs the segments it was working on.
 """
@@ -26,8 +26,9 @@ from mailyield.llm.storage import read_documents, shared_folder
 from mailyield.llm.word_tokens import cached_byte_encoder
 
 END_OF_DOCUMENT = 2
-#: Ids of a segment, not counting the rest of its last document; its blocks are coded side by side.
-SEGMENT_IDS = 3_000_000
+_END = END_OF_DOCUMENT.to_bytes(4, "little")
+#: Ids of a segment, not counting the rest of its last document; its blocks are coded side by side, the more the faster.
+SEGMENT_IDS = 8_000_000
 #: Texts encoded before their ids are looked at.
 BATCH_ROWS = 1024
 
@@ -60,25 +61,26 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
         encoder = cached_byte_encoder(tokenizer_file)
         segment = TaskContext.get().partitionId() << 32
         keys: list[int | None] = []
-        parts: list[np.ndarray] = []
+        parts: list[bytes] = []
         held = 0
 
         def close() -> pa.RecordBatch:
-            blocks = _in_blocks(np.concatenate(parts))
+            ids = np.frombuffer(b"".join(parts), dtype="<u4")
+            if ids.max() > MAX_ID:
+                raise ValueError(f"token id {ids.max()} is above {MAX_ID}")
+            blocks = _in_blocks(ids.astype(np.uint16))
+            del ids
             coded = [{"checksum": zlib.crc32(block), "ids": data} for block, data in zip(blocks, encode_blocks(blocks))]
             release_free_memory()
-            row = [[segment], [keys], [[len(part) for part in parts]], [coded]]
+            row = [[segment], [keys], [[len(part) // 4 for part in parts]], [coded]]
             kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(_BLOCK)]
             return pa.RecordBatch.from_arrays([pa.array(value, kind) for value, kind in zip(row, kinds)], ["segment", "doc_ids", "lengths", "blocks"])
 
         for batch in batches:
-            for key, data in zip(batch.column(0).to_pylist(), encoder.encode_texts(text.as_py() for text in batch.column(1))):
-                ids = np.append(np.frombuffer(data, dtype="<u4"), END_OF_DOCUMENT)
-                if ids.max() > MAX_ID:
-                    raise ValueError(f"token id {ids.max()} is above {MAX_ID}")
+            for key, data in zip(batch.column(0).to_pylist(), encoder.encode_texts(batch.column(1).to_pylist())):
                 keys.append(key)
-                parts.append(ids.astype(np.uint16))
-                held += len(ids)
+                parts.append(data + _END)
+                held += len(parts[-1]) // 4
                 if held >= SEGMENT_IDS:
                     yield close()
                     keys, parts, held = [], [], 0
@@ -98,7 +100,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for segment, keys, lengths, blocks in zip(*batch.columns):
                 ends = np.cumsum(lengths.values.to_numpy())
-                ids = decode_blocks([block["ids"].as_py() for block in blocks], -(-int(ends[-1]) // len(blocks)))
+                try:
+                    ids = decode_blocks([block["ids"].as_py() for block in blocks], -(-int(ends[-1]) // len(blocks)))
+                except zlib.error as error:
+                    raise DamagedBlockError(f"a block of segment {segment} is damaged") from error
                 release_free_memory()
                 for number, (block, own) in enumerate(zip(blocks, ids)):
                     if zlib.crc32(own) != block["checksum"].as_py():

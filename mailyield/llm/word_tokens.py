@@ -11,8 +11,6 @@ from __future__ import annotations
 import codecs
 import gc
 import os
-import re
-import string
 import unicodedata
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -31,7 +29,9 @@ IDLE_WORDS = 300_000
 #: Texts are encoded together until they hold this many characters.
 GROUP_CHARS = 6_000_000
 #: White space next to white space, or other than a space or a line break; and the character that marks cuts.
-UNEVEN_SPACE = re.compile(r"\s\s|[^\S \n]|\0")
+#: Arrow's expressions know only the white space of ASCII by name.
+OTHER_SPACE = "".join(f"\\x{{{code:x}}}" for code in range(0x10000) if chr(code).isspace() and chr(code) not in " \n")
+UNEVEN_SPACE = f"[ \\n]{{2}}|[{OTHER_SPACE}\\x00]"
 #: Vocabularies over bytes write the bytes that have no visible sign in Latin-1 as the characters from 256 on.
 UNSEEN_BYTES = [*range(33), *range(127, 161), 173]
 BYTE_SIGNS = "".join(chr(byte if byte not in UNSEEN_BYTES or byte == ord("\n") else 256 + UNSEEN_BYTES.index(byte)) for byte in range(256))
@@ -56,6 +56,8 @@ class WordStore:
     """Ids of the words met so far; subclasses say how new words and whole texts are encoded."""
 
     between = " "
+    #: How many times GROUP_CHARS are encoded together.
+    groups = 1
 
     def __init__(self) -> None:
         # Two Arrow arrays: as Python objects, the same words and ids take several times the memory.
@@ -66,6 +68,10 @@ class WordStore:
         """Whether the text's ids are those of its words between spaces."""
         raise NotImplementedError
 
+    def find_whole(self, texts: list[str]) -> list[bool]:
+        """Which of the texts are not separable."""
+        return [text != "" and not self.separable(text) for text in texts]
+
     def spread(self, text: str) -> str:
         """A separable text with ``between`` wherever a word ends and the next begins."""
         return text
@@ -77,6 +83,12 @@ class WordStore:
         """Ids of words that are not in the store."""
         raise NotImplementedError
 
+    def learn_all(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """Ids of distinct words that are not in the store, in their order."""
+        new = words.to_pylist()
+        learned = self.learn(set(new))
+        return _id_lists([learned[word] for word in new])
+
     def encode_texts(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text; the new words of many texts are learned in one call."""
         group: list[str] = []
@@ -84,7 +96,7 @@ class WordStore:
         for text in texts:
             group.append(text or "")
             size += len(group[-1])
-            if size >= GROUP_CHARS:
+            if size >= GROUP_CHARS * self.groups:
                 yield from self._encode_group(group)
                 group, size = [], 0
         yield from self._encode_group(group)
@@ -99,7 +111,7 @@ class WordStore:
 
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
         """Each distinct word of the group is looked up or learned once; Arrow does the splitting and joining."""
-        whole = [text and not self.separable(text) for text in texts]
+        whole = self.find_whole(texts)
         split = pc.split_pattern(pa.array(["" if apart else self.spread(text) for text, apart in zip(texts, whole)], pa.large_string()), self.between)
         coded, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
         del split
@@ -119,18 +131,20 @@ class WordStore:
         places = pc.index_in(words, value_set=self.words)
         unknown = words.filter(places.is_null())
         if len(unknown):
-            new = unknown.to_pylist()
-            learned = self.learn(set(new))
+            learned = self.learn_all(unknown)
             at = places.to_numpy(zero_copy_only=False)
             places = pa.array(np.where(np.isnan(at), len(self.words) - 1 + np.cumsum(np.isnan(at)), at).astype(np.int64))
             self.words = pa.concat_arrays([self.words, unknown])
-            self.ids = pa.concat_arrays([self.ids, _id_lists([learned[word] for word in new])])
+            self.ids = pa.concat_arrays([self.ids, learned])
         return self.ids.take(places)
 
 
 class BytePairEncoder(WordStore):
     """Base of encoders for vocabularies over bytes; ids are little-endian 32-bit numbers, equal to those of each whole text."""
 
+    #: Words that the tokenizer keeps together.
+    plain = r"\pL+"
+
     def __init__(self, tokenizer_file: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -145,30 +159,30 @@ class BytePairEncoder(WordStore):
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def is_plain(self, stem: str) -> bool:
-        """Whether the tokenizer keeps a word together."""
-        return stem.isalpha()
-
-    def learn(self, words: set[str]) -> dict[str, bytes]:
+    def learn_all(self, words: pa.LargeStringArray) -> pa.LargeListArray:
         """Words of letters go straight to the vocabulary's merges; marks after them are words of their own."""
-        stems = {word: word.rstrip(string.punctuation) for word in words}
-        plain = {word: stem for word, stem in stems.items() if self.is_plain(stem)}
-        learned = {"": b""}
-        new = [stem for stem in set(plain.values()) if stem]
-        if new:
-            tokenize = self.tokenizer.model.tokenize
-            signs = codecs.charmap_decode("\n".join(new).encode(), "strict", BYTE_SIGNS)[0].split("\n")
-            with no_collection():
-                found = [[token.id for token in tokenize(word)] for word in signs]
-            data = np.fromiter(chain.from_iterable(found), dtype="<u4").tobytes()
-            ends = [4 * end for end in accumulate(map(len, found))]
-            learned.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends))))
-        marked = [(word, stem, word[len(stem) :]) for word, stem in plain.items() if word != stem]
-        marks = {mark: self.encode_whole(mark) for mark in {mark for _, _, mark in marked}}
-        learned.update({word: learned[stem] + marks[mark] for word, stem, mark in marked})
-        rest = [word for word in words if word not in plain]
-        learned.update(zip(rest, self._encode(rest)))
-        return learned
+        found = pc.extract_regex(words, f"^(?P<stem>{self.plain})(?P<marks>[[:punct:]]*)$")
+        plain = found.is_valid()
+        stems, marks = (found.field(name).filter(plain).dictionary_encode() for name in ("stem", "marks"))
+        others = self._encode([*marks.dictionary.to_pylist(), *words.filter(pc.invert(plain)).to_pylist()])
+        # A word is two lists of ids: its stem's and its marks', or its own and the empty one that comes first.
+        lists = pa.concat_arrays([_id_lists([b"", *others]), self._merged(stems.dictionary.to_pylist())])
+        pairs = np.zeros((len(words), 2), dtype=np.int64)
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        pairs[is_plain, 0] = stems.indices.to_numpy() + len(others) + 1
+        pairs[is_plain, 1] = marks.indices.to_numpy() + 1
+        pairs[~is_plain, 0] = np.arange(len(marks.dictionary), len(others)) + 1
+        joined = lists.take(pa.array(pairs.reshape(-1)))
+        return pa.LargeListArray.from_arrays(pa.array(np.cumsum([0, *joined.value_lengths().to_numpy().reshape(-1, 2).sum(axis=1)])), joined.flatten())
+
+    def _merged(self, stems: list[str]) -> pa.LargeListArray:
+        """Ids of words that the tokenizer keeps together."""
+        tokenize = self.tokenizer.model.tokenize
+        signs = codecs.charmap_decode("\n".join(stems).encode(), "strict", BYTE_SIGNS)[0].split("\n") if stems else []
+        with no_collection():
+            found = [[token.id for token in tokenize(word)] for word in signs]
+        ends = np.fromiter(accumulate(map(len, found), initial=0), dtype=np.int64)
+        return pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.fromiter(chain.from_iterable(found), dtype="<u4", count=ends[-1])))
 
 
 class WordEncoder(BytePairEncoder):
@@ -202,16 +216,17 @@ class ByteLevelEncoder(BytePairEncoder):
     """Ids of a vocabulary in which a word takes the space before it along."""
 
     between = "\0"
+    plain = r" ?\pL+"
+    # All known words are searched once for each call, so fewer calls take less time.
+    groups = 2
 
-    def separable(self, text: str) -> bool:
-        return not UNEVEN_SPACE.search(text) and not any(token in text for token in self.special)
+    def find_whole(self, texts: list[str]) -> list[bool]:
+        uneven = pc.match_substring_regex(pa.array(texts, pa.large_string()), UNEVEN_SPACE).to_pylist()
+        return [found or any(token in text for token in self.special) for text, found in zip(texts, uneven)]
 
     def spread(self, text: str) -> str:
         return text.replace(" ", "\0 ").replace("\n", "\0\n\0")
 
-    def is_plain(self, stem: str) -> bool:
-        return stem.isalpha() or (stem[:1] == " " and stem[1:].isalpha())
-
 
 @lru_cache(maxsize=2)
 def cached_byte_encoder(tokenizer_file: str) -> ByteLevelEncoder:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import tracemalloc
+import zlib
 
 import numpy as np
 import pytest
@@ -40,6 +42,16 @@ def test_coding_takes_little_memory():
     assert peak < 60 * ids.size
 
 
+def test_coding_takes_little_time():
+    """Coding and decoding together take about as long as a general compressor."""
+    ids = np.minimum(np.random.default_rng(6).zipf(1.3, (300, 8192)), 50_000).astype(np.uint16)
+    start = time.process_time()
+    assert (decode_blocks(encode_blocks(ids), ids.shape[1]) == ids).all()
+    coded = time.process_time()
+    zlib.compress(ids.tobytes())
+    assert coded - start < 2.2 * (time.process_time() - coded)
+
+
 @pytest.fixture
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
